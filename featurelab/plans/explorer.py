@@ -345,3 +345,24 @@ r AS (SELECT z.sk_id_curr, pow(z.z2 - e.z2, 2) + pow(z.z3 - e.z3, 2) + pow(z.zb
              AS distance FROM z, e)
 SELECT sk_id_curr, distance, CAST(row_number() OVER (ORDER BY distance, sk_id_curr) AS BIGINT) AS rank FROM r
 """
+
+# numeric application_train columns except the id, in table order
+_APPLICANT_NUMERIC = (
+    "target", "cnt_children", "amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price", "days_birth",
+    "days_employed", "days_registration", "own_car_age", "cnt_fam_members", "region_rating_client",
+    "ext_source_1", "ext_source_2", "ext_source_3", "obs_30_cnt_social_circle", "days_last_phone_change",
+    "flag_document_3", "amt_req_credit_bureau_year",
+)
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_PAIR_R.format(a=a, b=b)} AS r FROM application_train"
+    for i, a in enumerate(_APPLICANT_NUMERIC) for b in _APPLICANT_NUMERIC[i + 1:]
+)
+
+TOP_TARGET_CORRELATIONS_SQL = (
+    "WITH r AS (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", {_PAIR_R.format(a=c, b='target')} AS r FROM application_train"
+        for c in _APPLICANT_NUMERIC[1:]) + ")\n"
+    "SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, \"column\") AS INT) AS rank, \"column\", r, abs(r) AS abs_r\n"
+    "FROM r WHERE r IS NOT NULL ORDER BY rank LIMIT 10"
+)
