@@ -171,3 +171,30 @@ def test_find_peaks_plateau_distance_and_prominence():
     got = [(p, round(h, 2), round(r, 2)) for p, h, r in find_peaks(np.array(series), distance=10, prominence=0.4)]
     # the plateau 1..3 is shown at its middle (2); 0.5 at 6 is closer than 10 to it and lower
     assert got == [(2, 1.0, 1.0), (13, 0.9, 0.9)]
+
+
+def test_onset_fold_groups_and_times_a_small_page():
+    import pandas as pd
+
+    # made-up page: line_sep 10, so a group reaches 17.5 pixels past its anchor
+    rows = [  # symbol_id, total_pixel, x, y, w, h, duration, is_note
+        (1, 0, 0, 0, 10, 10, 2.0, True),
+        (2, 5, 5, 50, 10, 10, 1.0, True),
+        (3, 30, 30, 0, 10, 10, 0.5, False),
+        (4, 31, 31, 100, 5, 5, 2.0, True),
+        (5, 60, 33, 102, 10, 10, 2.0, True),
+        (6, 100, 100, 0, 10, 10, 2.0, True),
+    ]
+    pdf = pd.DataFrame(rows, columns=["symbol_id", "total_pixel", "x", "y", "w", "h", "duration", "is_note"])
+    pdf["image_id"], pdf["line_sep"] = 7, 10
+    out = symbols._fold_onsets(pdf.sample(frac=1, random_state=1)).set_index("symbol_id")
+    assert out.onset_group.to_dict() == {1: 0, 2: 0, 3: 1, 4: 1, 5: 1, 6: 2}
+    assert out.beat.to_dict() == {1: 0.0, 2: 0.0, 3: 1.0, 4: 1.0, 5: 1.0, 6: 1.5}
+
+
+def test_sounding_notes_are_the_covering_intervals(spark):
+    timed = spark.createDataFrame(
+        [(1, 10, 0.0, 2.0, 0), (1, 11, 1.0, 1.0, 4), (1, 12, 2.0, 1.0, 7), (2, 20, 0.0, 0.5, 5)],
+        "image_id long, symbol_id long, beat double, duration double, pitch int")
+    got = {(r.image_id, r.onset): list(r.notes) for r in symbols.sounding_at_onsets(timed).collect()}
+    assert got == {(1, 0.0): [10], (1, 1.0): [10, 11], (1, 2.0): [12], (2, 0.0): [20]}
