@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import NUMERIC_TYPE_NAMES
-from featurelab.session import cut_lineage
+from featurelab.session import materialize
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], as_string: bool = True) -> DataFrame:
@@ -166,22 +166,23 @@ def density_by_class(df: DataFrame, x: str, by: str, points: int = 100) -> DataF
 def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank in ``order`` (which must be unique) without a single-partition window.
 
-    Rows are range-partitioned on the order columns; partition sizes (one number per partition)
-    give each partition its offset, and a window *within* each partition numbers the rows.
+    One job sorts the rows into ranges and writes them with their place in their range. The sizes
+    of the ranges, one number for each, then turn places into ranks. Ranges are drawn from a sample
+    and may differ from run to run, so they are written once rather than computed twice.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
-    sizes = sorted((r["__pid"], r["count"]) for r in ranged.groupBy("__pid").count().collect())
-    offsets, total = [], 0
-    for pid, cnt in sizes:
-        offsets.append((pid, total))
-        total += cnt
-    off = spark.createDataFrame(offsets or [(0, 0)], "__pid int, __offset long")
-    w = Window.partitionBy("__pid").orderBy(*order)
-    return (ranged.join(F.broadcast(off), "__pid")
-            .withColumn(name, F.col("__offset") + F.row_number().over(w))
-            .drop("__pid", "__offset"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(
+        df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        .withColumn("__place", F.monotonically_increasing_id()), "ranked")
+    bits = 33  # monotonically_increasing_id keeps the partition number above this bit
+    placed = placed.withColumn("__range", F.shiftright("__place", bits))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("__range").count()
+               .select("__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset")))
+    place = F.col("__place").bitwiseAND(F.lit((1 << bits) - 1))
+    return (placed.join(F.broadcast(offsets), "__range")
+            .withColumn(name, F.col("__offset") + place + 1)
+            .drop("__range", "__place", "__offset"))
 
 
 def is_numeric_type(type_name: str) -> bool:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "featurelab") -> SparkSession:
@@ -26,40 +25,38 @@ def local_session(cores: int = 8, app: str = "featurelab") -> SparkSession:
     )
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present; it names shared storage. Only a local
-    session without the setting gets a fresh folder of its own, which also becomes the
-    checkpoint folder so that ``DataFrame.checkpoint()`` works.
+    On a cluster the setting must be present; it names shared storage. Only a local session
+    without the setting gets a fresh folder of its own, kept for the life of the session.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="featurelab-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="featurelab-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}/{uuid.uuid4().hex[:12]}"
-    if base.startswith("/") or base.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder for one run of one job."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage in a way that survives lost executors, and gives the optimizer the
+    true size of the table, where a checkpoint keeps the estimate of the plan that made it.
+    Every later use sees the same rows, also where their order or random values matter.
+    """
+    path = output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` as a table of its own in the shared folder (see :func:`materialize`)."""
+    return materialize(df, "intermediate")
