@@ -78,27 +78,35 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state
 
 
-def mix_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), key: str = "doc_id",
-               source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
-    """How many copies of each document the mix takes.
-
-    Gives the key, ``size`` (words), ``source_size``, ``target`` and ``copies``, one row for each row
-    of ``docs``. Documents without words (null and empty texts too) have size 0 and follow the draw of
-    their key like any other. Rows with the same key share their draw and are taken together. A null
-    source is a source of its own. An empty table gives an empty mix.
+def _draw(key: str, seed: int) -> Column:
+    return F.xxhash64(F.col(f"`{key}`"), F.lit(seed)).bitwiseAND(F.lit((1 << DIGIT_BITS * DIGITS) - 1))
+
+
+def mix_thresholds(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), key: str = "doc_id",
+                   source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
+    """What decides for each source which documents the mix takes: one row for each source."""
+    sizes = materialize(docs.select(F.col(source).alias("source"), word_count(text).alias("size"),
+                                    _draw(key, seed).alias("draw")), "mix_sizes")
+    return _thresholds(sizes, source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
+
+
+def with_copies(docs: DataFrame, thresholds: DataFrame, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
+    """Add ``copies``, how often the mix takes each document, and its ``source_size`` and ``target``.
+
+    Documents without words (null and empty texts too) follow the draw of their key like any other.
+    Rows with the same key share their draw and are taken together. A null source is a source of its
+    own. Columns with the names of the new ones give way to them, and an empty table stays empty.
     """
-    draw = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << DIGIT_BITS * DIGITS) - 1))
-    sizes = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                                    word_count(text).alias("size"), draw.alias("draw")), "mix_sizes")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    state = _thresholds(sizes, source_targets(sources, weights))
-    copies = F.least(F.col("passes") + (F.col("draw") < F.col("below")).cast("int"), F.lit(MOST_REPEATS))
-    return (sizes.join(state, F.col("source").eqNullSafe(F.col("s")))
-            .select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies")))
+    copies = F.least(F.col("passes") + (_draw(key, seed) < F.col("below")).cast("int"), F.lit(MOST_REPEATS))
+    new = ("source_size", "target", "copies")
+    state = thresholds.select("s", "passes", "below", *[F.col(c).alias(f"__{c}") for c in new[:2]])
+    joined = docs.join(state, F.col(f"`{source}`").eqNullSafe(F.col("s"))).withColumn("__copies", copies)
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], *[F.col(f"__{c}").alias(c) for c in new])
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by weights 5, 2 and 1 takes from every document."""
-    mixed = mix_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mixed = with_copies(docs.select("doc_id", "source", word_count().alias("size")), mix_thresholds(docs))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
