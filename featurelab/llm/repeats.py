@@ -56,21 +56,35 @@ def _unpack(packed: bytes) -> np.ndarray:
     return entries
 
 
-def _sorted_ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort a block. Whether each entry shares its rank, and also ``more``, with the one before it.
+def _ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the entries that share their rank, sorted, and which equal the one before in full.
 
-    Both arrays have one entry more, so that from the second on they speak of the one after it.
+    The second array has one entry more, so that from the second on it speaks of the one after.
     """
-    entries = entries[np.lexsort((entries["place"], entries["key"], entries["more"], entries["rank"]))]
+    order = np.argsort(entries["rank"])
+    rank = entries["rank"][order]
     same = np.zeros(len(entries) + 1, bool)
-    same[1:-1] = entries["rank"][1:] == entries["rank"][:-1]
-    long = same.copy()
-    long[1:-1] &= (entries["more"][1:] == entries["more"][:-1]) & (entries["more"][1:] > 0)
-    return entries, same, long
+    same[1:-1] = rank[1:] == rank[:-1]
+    tied = order[same[1:] | same[:-1]]
+    few = entries[tied]
+    at = np.lexsort((few["place"], few["key"], few["more"], few["rank"]))
+    tied, few = tied[at], few[at]
+    full = np.zeros(len(few) + 1, bool)
+    full[1:-1] = (few["rank"][1:] == few["rank"][:-1]) & (few["more"][1:] == few["more"][:-1]) & (few["more"][1:] > 0)
+    return tied, full
 
 
-# A place with an equal elsewhere; whether the long windows are equal too, and if this is the first of them.
-_REPEATS = "key bigint, place bigint, whole boolean, first boolean"
+# How a place repeats, in the lowest two bits beside it: its short window, its long one (and whether it
+# is the first of those), or the string that starts there.
+SHORTLY, WHOLE, FIRST, STRING = 0, 1, 3, 2
+
+
+def _by_text(entries: np.ndarray, how: np.ndarray) -> list[pa.Array]:
+    """One row for each text: its key and the list of its places."""
+    order = np.argsort(entries["key"], kind="stable")
+    keys, first = np.unique(entries["key"][order], return_index=True)
+    places = (entries["place"] << 2 | how)[order]
+    return [pa.array(keys), pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places))]
 
 
 def _dealt(entries: np.ndarray, blocks: int) -> pa.RecordBatch:
@@ -79,46 +93,47 @@ def _dealt(entries: np.ndarray, blocks: int) -> pa.RecordBatch:
     Of entries that tie in full within the slice only the first goes on, so that a string that fills
     much of the corpus reaches its block once from each slice.
     """
-    entries, _, long = _sorted_ties(entries)
-    entries["tied"] = long[1:]
-    known, entries = entries[long[:-1]], entries[~long[:-1]]
-    block = (entries["rank"] % np.uint64(blocks)).astype(np.int64)
-    order = np.lexsort((entries["place"], entries["key"], block))
-    entries, block = entries[order], block[order]
-    full, first = np.unique(block, return_index=True)
-    packed = [_pack(part) for part in np.split(entries, first[1:])] if len(entries) else []
-    n, m = len(full), len(known)
+    tied, full = _ties(entries)
+    entries["tied"][tied] = full[1:] & ~full[:-1]
+    goes = np.ones(len(entries), bool)
+    goes[tied[full[:-1]]] = False
+    known = _by_text(entries[~goes], np.full(int((~goes).sum()), WHOLE))
+    entries = entries[goes]
+    block = (entries["rank"] % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    filled, first = np.unique(block[order], return_index=True)
+    packed = [_pack(part) for part in np.split(entries[order], first[1:])] if len(entries) else []
+    n, m = len(filled), len(known[0])
     return pa.RecordBatch.from_arrays([
-        pa.concat_arrays([pa.array(full, pa.int32()), pa.array(known["key"] % blocks, pa.int32())]),
+        pa.concat_arrays([pa.array(filled, pa.int32()), pa.array(known[0].to_numpy() % blocks, pa.int32())]),
         pa.concat_arrays([pa.array(packed, pa.binary()), pa.nulls(m, pa.binary())]),
-        *(pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(known[c])]) for c in ("key", "place"))],
-        ["block", "entries", "key", "place"])
+        pa.concat_arrays([pa.nulls(n, pa.int64()), known[0]]),
+        pa.concat_arrays([pa.nulls(n, known[1].type), known[1]])], ["block", "entries", "key", "places"])
 
 
 def _blocks(dealt: DataFrame, blocks: int) -> DataFrame:
     """Sort each block and tell which places have an equal elsewhere."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "place", "whole", "first"]
         waiting: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             known = batch.filter(batch.column(1).is_null())
-            flags = [pa.array(np.full(len(known), flag)) for flag in (True, False)]
-            yield pa.RecordBatch.from_arrays([known.column(2), known.column(3), *flags], names)
+            yield pa.RecordBatch.from_arrays([known.column(2), known.column(3)], ["key", "places"])
             for block, entries in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if entries.is_valid:
                     waiting.setdefault(block, []).append(_unpack(entries.as_py()))
         while waiting:
-            entries, same, long = _sorted_ties(np.concatenate(waiting.popitem()[1]))
-            whole = long[1:] | long[:-1] | (entries["tied"] > 0)
-            shared = same[1:] | same[:-1] | whole
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(entries[c][shared]) for c in ("key", "place")), pa.array(whole[shared]),
-                 pa.array((whole & ~long[:-1])[shared])], names)
+            entries = np.concatenate(waiting.popitem()[1])
+            tied, full = _ties(entries)
+            how = np.where(entries["tied"] > 0, FIRST, -1)  # has copies in its own slice, if nowhere else
+            whole = full[1:] | full[:-1] | (how[tied] > 0)
+            how[tied] = np.where(whole, np.where(full[:-1], WHOLE, FIRST), SHORTLY)
+            found = how >= 0
+            yield pa.RecordBatch.from_arrays(_by_text(entries[found], how[found]), ["key", "places"])
 
-    return dealt.repartition(blocks, "block").mapInArrow(sort, _REPEATS)
+    return dealt.repartition(blocks, "block").mapInArrow(sort, "key bigint, places array<bigint>")
 
 
-_DEALT = "block int, entries binary, key bigint, place bigint"
+_DEALT = "block int, entries binary, key bigint, places array<bigint>"
 
 
 def _cover_entries(docs: DataFrame, blocks: int) -> DataFrame:
@@ -146,6 +161,11 @@ def _cover_entries(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.mapInArrow(deal, _DEALT)
 
 
+def _read(places: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    values = places.values.to_numpy()
+    return values >> 2, values & 3
+
+
 def _covered(size: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of ``size`` bytes lie within ``length`` bytes from any of the starts."""
     steps = np.zeros(size + 1, np.int64)
@@ -163,12 +183,13 @@ def _open_entries(docs: DataFrame, blocks: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, size = [np.empty(0, _ENTRY)], 0
-            for key, text, *lists in zip(*(batch.column(k) for k in range(5)), strict=True):
+            for key, text, places in zip(*(batch.column(k) for k in range(3)), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 starts = len(data) - LENGTH + 1
                 if starts < 1:
                     continue
-                places, whole, first = (x.values.to_numpy(zero_copy_only=False) for x in lists)
+                places, how = _read(places)
+                whole, first = how & WHOLE > 0, how == FIRST
                 undecided = _covered(starts, places - PERIOD + 1, PERIOD) & ~_covered(starts, places[whole], PERIOD)
                 at = np.flatnonzero(undecided | _covered(starts, places[first], PERIOD))
                 entries = np.zeros(len(at), _ENTRY)
@@ -189,12 +210,12 @@ def _cut(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, places, whole in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
+            for text, places in zip(batch.column(1), batch.column(2), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 gone = np.zeros(len(data), bool)
                 if places.is_valid and len(data):
-                    at, long = places.values.to_numpy(), whole.values.to_numpy(zero_copy_only=False)
-                    gone = _covered(len(data), at[long], LONG) | _covered(len(data), at[~long], LENGTH)
+                    at, how = _read(places)
+                    gone = _covered(len(data), at[how & WHOLE > 0], LONG) | _covered(len(data), at[how == STRING], LENGTH)
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -213,23 +234,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated rows count as two texts, so what is long enough in them goes from both. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(key).cast("long").alias("key"),
                          F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    places = [F.collect_list(c).alias(c) for c in ("place", "whole", "first")]
+    places = F.flatten(F.collect_list("places")).alias("places")
 
     cover = materialize(_blocks(_cover_entries(source, blocks), blocks), "cover_repeats")
-    affected = cover.select("key").distinct()
-    may_repeat = KeyFilter(affected, "key").maybe("key")
-    suspects = source.where(may_repeat).join(cover.groupBy("key").agg(*places), "key")
-    starts = _blocks(_open_entries(suspects.select("key", "text", "place", "whole", "first"), blocks), blocks)
-    repeats = materialize(cover.where("whole").unionByName(starts.select("key", "place", F.lit(False).alias("whole"), F.lit(False).alias("first"))), "repeats")
-
-    has_repeats = KeyFilter(repeats.select("key").distinct(), "key").maybe("key")
-    marked = source.withColumn("marked", has_repeats)
-    none = F.lit(None)
-    clean = marked.where("NOT marked").select("key", "text", none.cast("array<bigint>").alias("place"), none.cast("array<boolean>").alias("whole"))
-    cut = marked.where("marked").join(repeats.groupBy("key").agg(*places), "key", "left").select("key", "text", "place", "whole")
+    suspect = KeyFilter(cover, "key").maybe("key")
+    open_texts = source.where(suspect).join(cover.groupBy("key").agg(places), "key").select("key", "text", "places")
+    strings = _blocks(_open_entries(open_texts, blocks), blocks).select(
+        "key", F.transform("places", lambda p: p.bitwiseAND(F.lit(~3)).bitwiseOR(F.lit(STRING))).alias("places"))
+    whole = cover.select("key", F.filter("places", lambda p: p.bitwiseAND(F.lit(WHOLE)) > 0).alias("places"))
+    repeats = materialize(whole.where(F.size("places") > 0).unionAll(strings), "repeats")
+
+    marked = source.withColumn("marked", KeyFilter(repeats, "key").maybe("key"))
+    clean = marked.where("NOT marked").select("key", "text", F.lit(None).cast("array<bigint>").alias("places"))
+    cut = marked.where("marked").join(repeats.groupBy("key").agg(places), "key", "left").select("key", "text", "places")
     return _cut(clean.unionAll(cut)).withColumnRenamed("key", key)
 
 
