@@ -55,11 +55,11 @@ def _node(shingles: np.ndarray) -> int:
 
 def _needed(n: int) -> int:
     """How often documents of ``n`` shingles must meet in the short lists."""
-    return 1 + n // 24
+    return 1 + n // 12
 
 
 def _needed_column(n: str) -> Column:
-    return F.floor(F.col(n) / 24) + 1
+    return F.floor(F.col(n) / 12) + 1
 
 
 def _sets_and_counts(docs: DataFrame) -> DataFrame:
@@ -128,16 +128,17 @@ def _short_lists(docs: DataFrame, frequency: np.ndarray, buckets: int) -> DataFr
             rows = np.stack([np.concatenate(hashes).view(np.int64), np.concatenate(nodes), np.concatenate(sizes)], axis=1)
             bucket = (rows[:, 0].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
             rows = rows[np.argsort(bucket, kind="stable")]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            full = np.flatnonzero(np.diff(ends, prepend=0))
-            bounds = np.concatenate([[0], ends[full]])
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), textbytes.binaries(rows, bounds)], ["bucket", "rows"])
+            sizes = np.bincount(bucket, minlength=buckets)
+            parts = np.split(rows, np.cumsum(sizes)[:-1])
+            # Column by column, as the nodes come in runs.
+            packed = [zstandard.compress(np.ascontiguousarray(p.T).tobytes(), 1) for p in parts if len(p)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(sizes), pa.int32()), pa.array(packed, pa.binary())], ["bucket", "rows"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for bucket, rows in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                kept.setdefault(bucket, []).append(np.frombuffer(rows.as_buffer(), np.int64).reshape(-1, 3).copy())
+                kept.setdefault(bucket, []).append(np.frombuffer(zstandard.decompress(rows.as_py()), np.int64).reshape(3, -1).T)
         for parts in kept.values():
             rows = np.concatenate(parts)
             parts.clear()
@@ -232,7 +233,7 @@ def _counted(meetings: DataFrame) -> DataFrame:
 
 def similar_nodes(docs: DataFrame, nodes: DataFrame, frequency: np.ndarray) -> DataFrame:
     """Groups of linked nodes: ``node`` and ``group``, for nodes with at least one link."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = materialize(_short_lists(docs, frequency, buckets), "short_lists")
     # A node that rarely meets any other has no partner.
     often = lists.groupBy("node", "n").agg(F.count("*").alias("met")).where(F.col("met") >= _needed_column("n"))

@@ -133,10 +133,3 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
         total += part
     at = np.flatnonzero(begins)
     return mix(total[at]), at
-
-
-def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary cell for each range of ``values`` between neighbouring ``bounds``."""
-    values = np.ascontiguousarray(values)
-    offsets = (np.asarray(bounds, dtype=np.int64) * values.strides[0]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
