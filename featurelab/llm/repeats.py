@@ -197,7 +197,7 @@ def _open_entries(docs: DataFrame, blocks: int) -> DataFrame:
                 entries["key"], entries["place"], entries["more"] = key.as_py(), at, 1
                 found.append(entries)
                 size += len(at)
-                if size > 1_000_000:
+                if size > 250_000:
                     yield _dealt(np.concatenate(found), blocks)
                     found, size = [np.empty(0, _ENTRY)], 0
             yield _dealt(np.concatenate(found), blocks)
@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated rows count as two texts, so what is long enough in them goes from both. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(key).cast("long").alias("key"),
                          F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     places = F.flatten(F.collect_list("places")).alias("places")
