@@ -173,23 +173,15 @@ def test_find_peaks_plateau_distance_and_prominence():
     assert got == [(2, 1.0, 1.0), (13, 0.9, 0.9)]
 
 
-def test_onset_fold_groups_and_times_a_small_page():
-    import pandas as pd
-
-    # made-up page: line_sep 10, so a group reaches 17.5 pixels past its anchor
-    rows = [  # symbol_id, total_pixel, x, y, w, h, duration, is_note
-        (1, 0, 0, 0, 10, 10, 2.0, True),
-        (2, 5, 5, 50, 10, 10, 1.0, True),
-        (3, 30, 30, 0, 10, 10, 0.5, False),
-        (4, 31, 31, 100, 5, 5, 2.0, True),
-        (5, 60, 33, 102, 10, 10, 2.0, True),
-        (6, 100, 100, 0, 10, 10, 2.0, True),
-    ]
-    pdf = pd.DataFrame(rows, columns=["symbol_id", "total_pixel", "x", "y", "w", "h", "duration", "is_note"])
-    pdf["image_id"], pdf["line_sep"] = 7, 10
-    out = symbols._fold_onsets(pdf.sample(frac=1, random_state=1)).set_index("symbol_id")
-    assert out.onset_group.to_dict() == {1: 0, 2: 0, 3: 1, 4: 1, 5: 1, 6: 2}
-    assert out.beat.to_dict() == {1: 0.0, 2: 0.0, 3: 1.0, 4: 1.0, 5: 1.0, 6: 1.5}
+def test_onsets_group_columns_and_take_free_times(spark):
+    # Two notes together, then a long note beside two short ones in turn, by hand.
+    rows = [(1, 1, 100, 12, 10, 1.0), (1, 2, 104, 12, 10, 2.0), (1, 3, 150, 12, 10, 0.5), (1, 4, 160, 12, 10, 0.5),
+            (1, 5, 200, 12, 10, 1.0), (1, 6, 240, 12, 10, 1.0), (2, 7, 90, 12, 10, 1.0)]
+    page = spark.createDataFrame(rows, "image_id long, symbol_id long, total_pixel long, w int, line_sep int, duration double")
+    grouped = symbols.group_onsets(page)
+    assert {r.symbol_id: r.onset_group for r in grouped.collect()} == {1: 0, 2: 0, 3: 1, 4: 1, 5: 2, 6: 3, 7: 0}
+    beats = {(r.image_id, r.onset_group): r.beat for r in symbols.time_onsets(grouped).collect()}
+    assert beats == {(1, 0): 0.0, (1, 1): 1.0, (1, 2): 1.5, (1, 3): 2.0, (2, 0): 0.0}
 
 
 def test_sounding_notes_are_the_covering_intervals(spark):
