@@ -190,3 +190,11 @@ def test_sounding_notes_are_the_covering_intervals(spark):
         "image_id long, symbol_id long, beat double, duration double, pitch int")
     got = {(r.image_id, r.onset): list(r.notes) for r in symbols.sounding_at_onsets(timed).collect()}
     assert got == {(1, 0.0): [10], (1, 1.0): [10, 11], (1, 2.0): [12], (2, 0.0): [20]}
+
+
+def test_global_rank_is_gapless_over_many_ranges(spark):
+    from featurelab.operators.profile import global_rank
+
+    values = spark.range(50_000).select(F.xxhash64("id").alias("v"))
+    ranked = global_rank(values, ["v"], partitions=16).orderBy("v").select("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 50_001))
