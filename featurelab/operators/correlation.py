@@ -1,10 +1,8 @@
 """Pearson correlation with pairwise deletion, for a few or for hundreds of columns.
 
-For up to ``EXPRESSION_LIMIT`` pairs every pair is one set of ``regr_*`` aggregates in a
-single pass. Wider inputs use per-partition matrix products: each task turns its rows into
-centred, null-masked matrices and emits the six sums per pair, and one ``groupBy`` adds them
-up. Either way only a table of pairs (bounded by the column count squared) leaves the
-executors.
+Each task turns its rows into centred, null-masked matrices and emits the six sums per pair,
+and one ``groupBy`` adds them up. Only a table of pairs (bounded by the column count squared)
+leaves the tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import pearson
-
-EXPRESSION_LIMIT = 800  # pairs; one set of regr_* aggregates per pair up to this many
-
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """One row per pair (col_a, col_b, r); pairs default to every a before b in ``columns``."""
@@ -28,20 +22,9 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tup
         pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     if not pairs:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
-    if len(pairs) <= EXPRESSION_LIMIT:
-        return _pairs_by_expressions(df, pairs)
     return _pairs_by_matrices(df, columns, pairs)
 
 
-def _pairs_by_expressions(df: DataFrame, pairs) -> DataFrame:
-    row = df.agg(*[pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r"))
-                  for i, (a, b) in enumerate(pairs)])
-    )
-    return row.select(stacked.alias("p")).select("p.col_a", "p.col_b", "p.r")
-
-
 def _pairs_by_matrices(df: DataFrame, columns: list[str], pairs) -> DataFrame:
     spark = df.sparkSession
     p = len(columns)

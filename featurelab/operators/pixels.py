@@ -130,12 +130,12 @@ def horizontal_runs(ink: DataFrame) -> DataFrame:
     return keyed.groupBy("image_id", "y", "__k").agg(F.min("x").alias("x0"), F.max("x").alias("x1")).drop("__k")
 
 
-def connected_components(ink: DataFrame, pages: DataFrame, bucket: int = 64, max_rounds: int = 200) -> DataFrame:
+def connected_components(ink: DataFrame, pages: DataFrame, bucket: int = 64) -> DataFrame:
     """8-connected shapes: one row per ink pixel with component_id = min(y·width + x) of its shape.
 
     Runs of a row are the graph's nodes; runs in adjacent rows whose column ranges touch
     (diagonals included) are linked; labels shrink to the smallest run id reachable by repeated
-    min-propagation with pointer jumping, checkpointed every few rounds.
+    min-propagation with pointer jumping, until no label changes; each round is written once.
     """
     runs = horizontal_runs(ink).join(pages.select("image_id", "width"), "image_id")
     runs = runs.withColumn("run", (F.col("y").cast("long") * F.col("width") + F.col("x0")).cast("long"))
@@ -150,7 +150,7 @@ def connected_components(ink: DataFrame, pages: DataFrame, bucket: int = 64, max
              .select("image_id", "u", "v").distinct())
     edges = cut_lineage(edges.unionByName(edges.select("image_id", F.col("v").alias("u"), F.col("u").alias("v"))))
     labels = runs.select("image_id", F.col("run").alias("node"), F.col("run").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         proposals = (edges.join(labels.withColumnRenamed("node", "u"), ["image_id", "u"])
                      .groupBy("image_id", F.col("v").alias("node")).agg(F.min("label").alias("cand")))
         nxt = labels.join(proposals, ["image_id", "node"], "left").select(
@@ -165,8 +165,6 @@ def connected_components(ink: DataFrame, pages: DataFrame, bucket: int = 64, max
         labels = jump
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     with_label = runs.join(labels.withColumnRenamed("node", "run"), ["image_id", "run"])
     return (ink.join(with_label.select("image_id", "y", "x0", "x1", F.col("label").alias("component_id")),
                      ["image_id", "y"])

@@ -35,12 +35,12 @@ def balanced_folds(
     which keeps augmented copies of one sample together.
     """
     unit = group or id_col
-    strat = F.col(stratify) if stratify else F.lit(0)
-    units = df.select(F.col(unit).alias("__unit"), strat.alias("__strat"))
     if group:
-        units = units.groupBy("__unit").agg(F.min("__strat").alias("__strat"))
-    h = F.xxhash64(F.col("__unit"), F.lit(seed))
-    units = units.withColumn("__h", h).withColumn("__b", F.pmod(F.col("__h"), F.lit(buckets)))
+        units = df.groupBy(group).agg(F.min(stratify).alias("__strat") if stratify else F.lit(0).alias("__strat"))
+    else:
+        units = df.withColumn("__strat", F.col(stratify) if stratify else F.lit(0))
+    units = (units.withColumn("__h", F.xxhash64(F.col(unit), F.lit(seed)))
+             .withColumn("__b", F.pmod(F.col("__h"), F.lit(buckets))))
     sizes = sorted(
         ((r["__strat"], r["__b"], r["count"]) for r in units.groupBy("__strat", "__b").count().collect()),
         key=lambda t: (str(t[0]), t[1]),
@@ -49,11 +49,11 @@ def balanced_folds(
     for s, b, n in sizes:
         offsets.append((s, b, running.get(s, 0)))
         running[s] = running.get(s, 0) + n
-    spark = df.sparkSession
     strat_type = dict(units.dtypes)["__strat"]
-    off = spark.createDataFrame(offsets, f"__strat {strat_type}, __b bigint, __offset bigint")
-    w = Window.partitionBy("__strat", "__b").orderBy("__h", "__unit")
-    assigned = (units.join(F.broadcast(off), ["__strat", "__b"])
-                .withColumn(fold_col, F.pmod(F.col("__offset") + F.row_number().over(w) - 1, F.lit(k)).cast("int"))
-                .select(F.col("__unit").alias(unit), fold_col))
-    return df.join(assigned, unit)
+    off = df.sparkSession.createDataFrame(offsets, f"__class {strat_type}, __bucket bigint, __offset bigint")
+    w = Window.partitionBy("__strat", "__b").orderBy("__h", unit)
+    assigned = (units.join(F.broadcast(off), F.col("__strat").eqNullSafe(F.col("__class")) & (F.col("__b") == F.col("__bucket")))
+                .withColumn(fold_col, F.pmod(F.col("__offset") + F.row_number().over(w) - 1, F.lit(k)).cast("int")))
+    if group:
+        return df.join(assigned.select(group, fold_col), group)
+    return assigned.select(*df.columns, fold_col)

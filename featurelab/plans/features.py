@@ -150,21 +150,21 @@ DERIVED = (("credit_income_ratio", "amt_credit", "amt_income_total"),
 def derive_columns(df: DataFrame, steps) -> tuple[DataFrame, dict[str, str]]:
     """Add user-defined expression columns and type them as loaded columns are typed."""
     out = T.Recipe(steps=steps).transform(df)
-    types = {}
-    for name, _ in steps:
-        t = dict(out.dtypes)[name]
-        if t in ("string", "boolean"):
-            types[name] = "cat"
-        else:
-            n = out.agg(F.count_distinct(name)).first()[0]
-            types[name] = "pnum" if n <= 10 else "num"
+    names, dtypes = [name for name, _ in steps], dict(out.dtypes)
+    levels = out.agg(*[F.count_distinct(n).alias(n) for n in names]).first()
+    types = {n: "cat" if dtypes[n] in ("string", "boolean") else "pnum" if levels[n] <= 10 else "num" for n in names}
     return out, types
 
 
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit/income, annuity/credit and employed/age ratios per applicant."""
+    """Credit/income, annuity/credit and employed/age ratios per applicant.
+
+    Their types go to a feature catalog, a table of its own in the shared folder.
+    """
     train, _ = _tables(spark, data_dir)
-    out = T.Recipe(steps=[T.ratio_step(*d) for d in DERIVED]).transform(train)
+    out, types = derive_columns(train, [T.ratio_step(*d) for d in DERIVED])
+    catalog = spark.createDataFrame(list(types.items()), "feature string, type string")
+    catalog.write.parquet(f"{output_dir(spark, 'derived_columns')}/feature_catalog")
     return out.select("sk_id_curr", *[d[0] for d in DERIVED])
 
 

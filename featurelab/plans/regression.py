@@ -6,6 +6,9 @@ scores its models in one more pass over the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,35 +98,30 @@ def validation_curve(spark: SparkSession, data_dir: str, alphas=(0.01, 0.1, 1.0,
 
 
 def learning_curve(spark: SparkSession, data_dir: str, alpha: float = 1.0, samples: int = 10, seed: int = 7) -> DataFrame:
-    """Mean scores as the training share grows: nested hash subsets of each fold's training rows."""
-    df = _folded(spark, data_dir).withColumn(
-        "bucket", F.least(F.floor(sampling.hash_uniform("sk_id_curr", seed) * samples), F.lit(samples - 1)).cast("int"))
+    """Mean scores as the training share grows: nested subsets of each fold's training rows.
+
+    The rows of every fold are dealt to ``samples`` parts of equal size, and the first of them make
+    a subset. Every subset is fitted, small ones too: the penalty keeps the solution unique.
+    """
+    df = sampling.balanced_folds(_folded(spark, data_dir), "sk_id_curr", samples, stratify="fold", seed=seed,
+                                 fold_col="part").cache()
     shift = linear.shifts(df, RIDGE_FEATURES, RIDGE_LABEL)
-    moms = linear.grouped_moments(df, RIDGE_FEATURES, RIDGE_LABEL, ["fold", "bucket"], shift)
+    moments = linear.grouped_moments(df, RIDGE_FEATURES, RIDGE_LABEL, ["fold", "part"], shift)
     models, masks, sizes = {}, {}, {}
     for j in range(1, samples + 1):
         for f in range(FOLDS):
-            train = None
-            for (g, b), mom in moms.items():
-                if g != f and b < j:
-                    train = mom if train is None else train + mom
             name = f"s{j}_{f}"
-            sizes[(j, f)] = train.n if train else 0
-            if train is None or train.n <= len(RIDGE_FEATURES):
-                continue
-            models[name] = linear.solve_ridge(train, RIDGE_FEATURES, shift, alpha)
-            masks[f"{name}_train"] = (name, (F.col("fold") != f) & (F.col("bucket") < j))
+            subset = reduce(add, [m for (fold, part), m in moments.items() if fold != f and part < j])
+            sizes[name] = subset.n
+            models[name] = linear.solve_ridge(subset, RIDGE_FEATURES, shift, alpha)
+            masks[f"{name}_train"] = (name, (F.col("fold") != f) & (F.col("part") < j))
             masks[f"{name}_val"] = (name, F.col("fold") == f)
     sums = linear.squared_error_sums(df, RIDGE_LABEL, models, masks)
     rows = []
     for j in range(1, samples + 1):
-        names = [f"s{j}_{f}" for f in range(FOLDS) if f"s{j}_{f}" in models]
-        if not names:
-            continue
-        tr = [linear.neg_rmse(*sums[f"{n}_train"]) for n in names]
-        va = [linear.neg_rmse(*sums[f"{n}_val"]) for n in names]
-        rows.append((j / samples, float(np.mean([sizes[(j, f)] for f in range(FOLDS)])),
-                     float(np.mean(tr)), float(np.mean(va))))
+        names = [f"s{j}_{f}" for f in range(FOLDS)]
+        scores = [[linear.neg_rmse(*sums[f"{n}_{side}"]) for n in names] for side in ("train", "val")]
+        rows.append((j / samples, float(np.mean([sizes[n] for n in names])), *(float(np.mean(s)) for s in scores)))
     return spark.createDataFrame(rows, "fraction double, train_rows double, train_score double, validation_score double")
 
 
@@ -133,9 +131,3 @@ def gradient_rule_histories(spark: SparkSession, data_dir: str, lr: float = 0.01
     xtx, xty, yty, n = linear.normal_statistics(train, ["ext_source_2", "ext_source_3"], "target")
     rows = linear.gradient_histories(xtx, xty, yty, n, lr=lr, steps=steps)
     return spark.createDataFrame(rows, "rule string, step int, loss double, w1 double, w2 double")
-
-
-# Reference SQL (DuckDB dialect): the ridge normal equations solved in closed form for three
-# features would be unreadable; the gradient histories are a recursion. Tests check these jobs
-# against a NumPy solution on the collected rows instead.
-RIDGE_REGRESSION_SQL = None

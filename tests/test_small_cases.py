@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.functions.columns import pearson
 from featurelab.operators import linear, metrics, rollup, symbols
 from featurelab.operators import transforms as T
 from featurelab.operators.correlation import correlation_pairs
@@ -63,7 +64,7 @@ def test_collinear_pruning_uses_signed_r_and_dropped_columns(spark):
     assert got == {"a": False, "b": True, "c": True, "d": False}
 
 
-def test_correlation_matrix_paths_agree(spark):
+def test_correlation_matrix_equals_pairwise_aggregates(spark):
     rng = np.random.default_rng(3)
     # made-up columns with nulls and one constant column
     data = rng.normal(size=(200, 6))
@@ -72,10 +73,11 @@ def test_correlation_matrix_paths_agree(spark):
     rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in data]
     df = spark.createDataFrame(rows, ", ".join(f"c{i} double" for i in range(6)))
     cols = [f"c{i}" for i in range(6)]
-    import featurelab.operators.correlation as C
-
-    small = {(r.col_a, r.col_b): r.r for r in C._pairs_by_expressions(df, [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]).collect()}
-    wide = {(r.col_a, r.col_b): r.r for r in C._pairs_by_matrices(df, cols, [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]).collect()}
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    small = df.agg(*[pearson(a, b).alias(f"{a}_{b}") for a, b in pairs]).first()
+    small = {(a, b): small[f"{a}_{b}"] for a, b in pairs}
+    wide = {(r.col_a, r.col_b): r.r for r in correlation_pairs(df, cols).collect()}
+    assert set(wide) == set(pairs)
     for k, v in small.items():
         if v is None:
             assert wide[k] is None, k
