@@ -35,7 +35,8 @@ COVER = (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256
 SHORT = LENGTH - PERIOD + 1  # inside every string of LENGTH bytes, from a place of the cover on
 LONG = LENGTH + PERIOD - 1  # holds PERIOD strings of LENGTH bytes
 
-_ENTRY = np.dtype([("rank", np.uint64), ("key", np.int64), ("place", np.int64), ("more", np.uint32), ("tied", np.uint8)])
+# A text has fewer than 2**31 bytes, as a cell of a table holds no more.
+_ENTRY = np.dtype([("rank", np.uint64), ("key", np.int64), ("place", np.int32), ("more", np.uint64), ("tied", np.uint8)])
 
 
 def _pack(entries: np.ndarray) -> bytes:
@@ -50,8 +51,8 @@ def _unpack(packed: bytes) -> np.ndarray:
     entries = np.empty(n, _ENTRY)
     entries["rank"] = np.frombuffer(data, np.uint64, n)
     entries["key"] = np.cumsum(np.frombuffer(data, np.int64, n, 8 * n))
-    entries["place"] = np.frombuffer(data, np.int64, n, 16 * n)
-    entries["more"] = np.frombuffer(data, np.uint32, n, 24 * n)
+    entries["place"] = np.frombuffer(data, np.int32, n, 16 * n)
+    entries["more"] = np.frombuffer(data, np.uint64, n, 20 * n)
     entries["tied"] = np.frombuffer(data, np.uint8, n, 28 * n)
     return entries
 
@@ -83,7 +84,7 @@ def _by_text(entries: np.ndarray, how: np.ndarray) -> list[pa.Array]:
     """One row for each text: its key and the list of its places."""
     order = np.argsort(entries["key"], kind="stable")
     keys, first = np.unique(entries["key"][order], return_index=True)
-    places = (entries["place"] << 2 | how)[order]
+    places = (entries["place"].astype(np.int64) << 2 | how)[order]
     return [pa.array(keys), pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places))]
 
 
@@ -155,7 +156,8 @@ def _cover_entries(docs: DataFrame, blocks: int) -> DataFrame:
                 entries["place"] = place[at]
                 fits = left[at] >= LONG
                 entries["more"] = entries["tied"] = 0
-                entries["more"][fits] = (rolling.ranges(at[fits], at[fits] + LONG) & np.uint64(0xFFFFFFFF)) | np.uint64(1)
+                # All 64 bits: many texts may share a short window, and then only these tell them apart.
+                entries["more"][fits] = np.maximum(rolling.ranges(at[fits], at[fits] + LONG), np.uint64(1))
                 yield _dealt(entries, blocks)
 
     return docs.mapInArrow(deal, _DEALT)

@@ -11,11 +11,12 @@ import re
 from collections import Counter
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from featurelab.llm import chat, decontaminate, line_labels, mixing, pseudonyms, quality_model, repeats, shards
-from featurelab.llm import similar_texts, token_counts
+from featurelab.llm import similar_texts, textbytes, token_counts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,6 +68,25 @@ def test_repeats_equal_a_search_of_every_string(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_that_share_only_a_passage_keep_all_bytes(spark):
+    # Of many invented texts that differ in one number only, two whose long windows have hashes with equal lower halves.
+    before, after = _invented(50, 90).encode()[:300], _invented(51, 120).encode()[:repeats.LONG + 1 - 300 - 9]
+    assert len(before + after) == repeats.LONG + 1 - 9
+    seen: dict = {}
+    pair = None
+    for first in range(0, 400_000, 2_000):
+        made = [b"%s%09d%s" % (before, 7_919 * k, after) for k in range(first, first + 2_000)]
+        at = np.arange(2_000) * (repeats.LONG + 1) + 1
+        hashes = textbytes.Rolling(np.frombuffer(b"".join(made), np.uint8)).ranges(at, at + repeats.LONG)
+        for text, low in zip(made, (hashes & np.uint64(0xFFFFFFFF) | np.uint64(1)).tolist(), strict=True):
+            pair = pair or (low in seen and (seen[low], text))
+            seen[low] = text
+        if pair:
+            break
+    left = repeats.remove_repeats(spark.createDataFrame(list(enumerate(pair)), "doc_id long, text binary")).collect()
+    assert {(bytes(r["kept"]), r["n_removed"]) for r in left} == {(text, 0) for text in pair}
+
+
 def test_difference_cover_has_every_distance():
     cover, period = repeats.COVER, repeats.PERIOD
     assert sorted((a - b) % period for a in cover for b in cover if a != b) == list(range(1, period))
