@@ -6,8 +6,9 @@ secret key permutes all values of that shape. Each round shifts one half of the
 ranges, by amounts drawn from a keyed hash of the other half. So two values never share a pseudonym,
 the same value gets the same one in every document and run, and the key holder can undo it.
 
-Card numbers keep their check digit right (or equally wrong), dates stay dates, and separators stay
-where they are. Everything is built from SQL functions.
+Card numbers keep their check digit right, dates stay dates, and separators stay where they are. A
+number with a wrong check digit is no card number (but an order number, a time or another id) and stays
+as it is. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ KINDS = {
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})",
+    # Other groups of four digits may stand before or after those of a card number.
+    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,999})",
 }
+_CARD = r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})$"
+_CARD_LENGTH = 19  # at most, with separators
 PATTERN = r"(?<![0-9A-Za-z])(?:" + "|".join(KINDS.values()) + r")(?![0-9A-Za-z])"
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -99,56 +103,78 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(0), F.size(digits) - 1), F.lit(0), add), F.lit(10))
 
 
+def _is_card(value: Column) -> Column:
+    def right(digits: Column) -> Column:
+        return F.element_at(digits, -1).cast("int") == _check_digit(F.slice(digits, F.lit(1), F.size(digits) - 1))
+
+    return F.when(F.rlike(value, F.lit(_CARD)), _let(_signs(F.regexp_replace(value, "[ -]", "")), right)).otherwise(False)
+
+
 def _card(key: str) -> Callable[[Column], Column]:
     def change(signs: Column) -> Column:
         body = F.slice(signs, F.lit(1), F.size(signs) - 1)
-        wrong_by = F.element_at(signs, -1).cast("int") - _check_digit(body)  # 0 for a valid number
-        return _let(_permute_signs(key, "card", body), lambda new: F.concat(
-            new, F.array(F.pmod(_check_digit(new) + wrong_by, F.lit(10)).cast("string"))))
+        return _let(_permute_signs(key, "card", body),
+                    lambda new: F.concat(new, F.array(_check_digit(new).cast("string"))))
 
     return change
 
 
+def _cards(key: str, value: Column) -> Column:
+    """Digits, or groups of them, with the card numbers among them replaced, and how many those are."""
+    def end(done: Column) -> Column:
+        """Replace the card number that ends here, if any. A sign after it keeps it out of the next one."""
+        last = F.right(done, F.lit(_CARD_LENGTH))
+        before = F.substr(done, F.lit(1), F.length(done) - F.length(last))
+        return F.when(_is_card(last), F.concat(before, _in_place(last, _card(key)), F.lit("|"))).otherwise(done)
+
+    groups = F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0))
+    return F.aggregate(groups, F.lit(""), lambda done, group: _let(F.concat(done, group), end), lambda done: F.struct(
+        F.replace(done, F.lit("|"), F.lit("")).alias("text"), (F.length(done) - F.length(value)).alias("n")))
+
+
 def _ip(key: str, value: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: F.struct(p.cast("int").alias("v"), F.lit(256).alias("m")))
     return F.array_join(F.transform(_permute(key, "ip", parts), lambda u: u["v"].cast("string")), ".")
 
 
 def _date(key: str, value: Column, form: str) -> Column:
-    """Another day between 1900 and 2099. What is no day of these years is no personal date."""
+    """Another day between 1900 and 2099. What is no day of these years is no personal date, and gives null."""
     first, side = F.lit("1900-01-01").cast("date"), F.lit(_DATE_SIDE)
 
     def other(day: Column) -> Column:
         units = F.array(*[F.struct(part.cast("int").alias("v"), side.alias("m"))
                           for part in (F.floor(day / side), day % side)])
         moved = _let(_permute(key, "date", units), lambda u: F.get(u, F.lit(0))["v"] * side + F.get(u, F.lit(1))["v"])
-        return F.when(day.between(0, _DATE_SIDE**2 - 1), F.date_format(F.date_add(first, moved), form)).otherwise(value)
+        return F.when(day.between(0, _DATE_SIDE**2 - 1), F.date_format(F.date_add(first, moved), form))
 
-    return F.coalesce(_let(F.datediff(F.try_to_date(value, form), first), other), value)
+    return _let(F.datediff(F.try_to_date(value, form), first), other)
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value."""
+    """What stands for one found value: its ``text``, and the number ``n`` of personal values replaced in it."""
     def whole(kind: str) -> Column:
         return F.rlike(value, F.lit(f"^{KINDS[kind]}$"))
 
     def signs(kind: str, part: Column, letters: int = 26) -> Column:
         return _in_place(part, lambda s: _permute_signs(key, kind, s, letters))
 
+    def counted(new: Column) -> Column:
+        return F.struct(F.coalesce(new, value).alias("text"), F.when(new.isNull(), 0).otherwise(1).alias("n"))
+
     name, country = F.substring_index(value, "@", 1), F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
-    return (F.when(whole("email"), F.concat(signs("email", name), F.substr(value, F.length(name) + 1)))
-            .when(whole("secret"), signs("secret", value, 6))
-            .when(whole("phone"), F.concat(country, signs("phone", F.substr(value, F.length(country) + 1))))
-            .when(whole("ip"), _ip(key, value))
-            .when(whole("date"), reduce(
-                lambda other, f: F.when(F.contains(value, F.lit(f[0])), _date(key, value, f[1])).otherwise(other),
-                _DATE_FORMATS.items(), value))
-            .when(whole("ssn"), signs("ssn", value))
-            .otherwise(_in_place(value, _card(key))))
+    other = (F.when(whole("email"), F.concat(signs("email", name), F.substr(value, F.length(name) + 1)))
+             .when(whole("secret"), signs("secret", value, 6))
+             .when(whole("phone"), F.concat(country, signs("phone", F.substr(value, F.length(country) + 1))))
+             .when(whole("ip"), _ip(key, value))
+             .when(whole("date"), reduce(
+                 lambda other, f: F.when(F.contains(value, F.lit(f[0])), _date(key, value, f[1])).otherwise(other),
+                 _DATE_FORMATS.items(), F.lit(None)))
+             .when(whole("ssn"), signs("ssn", value)))
+    return F.when(whole("card"), _cards(key, value)).otherwise(_let(other, counted))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
-    """Replace the personal values of every text, and add the number of values found.
+    """Replace the personal values of every text, and add the number of values replaced.
 
     ``key`` is the secret of the permutation: keep it out of the data, and use the same one wherever
     equal values should stay linked. A null text stays null, with a count of 0, and a text without
@@ -156,13 +182,17 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     """
     column = F.col(f"`{text}`")
     found = F.regexp_extract_all(column, F.lit(PATTERN), F.lit(0))
-    joined = F.array_join(F.zip_with(
-        F.split(column, PATTERN), F.transform(found, lambda v: pseudonym(v, key)),
-        lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")
     has = F.rlike(column, F.lit("[0-9@]")) & F.rlike(column, F.lit(PATTERN))
+
+    def joined(new: Column) -> Column:
+        pieces = F.zip_with(F.split(column, PATTERN), new, lambda before, v: F.concat(before, F.coalesce(v["text"], F.lit(""))))
+        return F.struct(F.array_join(pieces, "").alias("text"), F.aggregate(new, F.lit(0), lambda n, v: n + v["n"]).alias("n"))
+
+    made = F.when(has, _let(F.transform(found, lambda v: pseudonym(v, key)), joined)).otherwise(
+        F.struct(column.alias("text"), F.lit(0).alias("n")))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, count)]
-    return docs.select(*others, F.when(has, joined).otherwise(column).alias(text),
-                       F.when(has, F.size(found)).otherwise(0).alias(count))
+    return docs.select(*others, made.alias("__made")).select(
+        *others, F.col("__made.text").alias(text), F.col("__made.n").alias(count))
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str, key: str = "example key") -> DataFrame:

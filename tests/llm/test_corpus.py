@@ -224,6 +224,18 @@ def test_pseudonyms_keep_formats_and_links(spark, no_docs):
     assert pseudonyms.pseudonymize(no_docs, "secret").count() == 0
 
 
+def test_numbers_that_are_no_cards_stay(spark):
+    # Invented ids and times; the card numbers are public test numbers.
+    rows = ["order 4111111111111112 at 1700000000000", "ids 4111 1111 1111 1112, no day 1984-02-30",
+            "room 2024 4111 1111 1111 1111 5500 0000 0000 0004 1999", "4111-1111-1111-1111 and 4111111111111112"]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymize(frame, "secret").orderBy("doc_id").collect()]
+    assert got[:2] == [(rows[0], 0), (rows[1], 0)]
+    assert got[2][1] == 2 and re.fullmatch(r"room 2024( \d{4}){8} 1999", got[2][0])
+    assert "4111 1111" not in got[2][0] and "5500 0000" not in got[2][0]
+    assert got[3][1] == 1 and re.fullmatch(r"(\d{4}-){3}\d{4} and 4111111111111112", got[3][0]) and got[3][0] != rows[3]
+
+
 def test_pseudonyms_are_one_to_one(spark):
     numbers = spark.range(1_000, 3_000).select(F.concat(F.lit("123-45-"), F.substring("id", 1, 4)).alias("text"))
     assert pseudonyms.pseudonymize(numbers, "secret").distinct().count() == 2_000
