@@ -3,7 +3,8 @@
 Documents are tiled into windows of a few words, and every window of the same size inside an item
 gets a fingerprint too. A copy of an item covers at least one whole tile, whatever its place in the
 document, so one fingerprint for each tile is enough. The window size follows the item: any copy
-with a shingle similarity of 0.75 or more has a run of unchanged words that covers a tile.
+with a shingle similarity of 0.75 or more has a run of unchanged words that covers a tile. Short items
+have room for no tile at a fixed place, so for them documents get a window at every word.
 
 A fingerprint is a SimHash of 60 bits. Two that differ in three bits at most agree in one of their
 four blocks of 15 bits, so a join on the blocks finds all of them. Each hit lines the item up with
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from featurelab.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
-# Words in a window, by the least number of words of the items that use it.
-WINDOW_SIZES = {21: 10, 11: 6}
 SHINGLE = 5
+# Words in a window, by the least number of words of the items that use it.
+WINDOW_SIZES = {21: 10, 11: 6, SHINGLE: 5}
+# Words from one window of a document to the next, by their size.
+STEPS = {10: 10, 6: 6, 5: 1}
 MIN_SIMILARITY = 0.75
 RADIUS = 3
 BROADCAST_ROWS = 200_000
@@ -108,8 +111,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """The benchmark items that documents hold: ``key``, ``item_id``, ``first_word``, ``similarity``.
 
     One row for each document and item, at the place of the best match; documents without a leak
-    have no row. Items of fewer than eleven words are too common to tell a leak and are never
-    reported, and neither are null texts on either side. Repeated rows give one result.
+    have no row. Items of fewer than five words have no shingle to compare and are never reported, and
+    neither are null texts on either side. Repeated rows give one result.
     """
     windows = materialize(_item_windows(benchmark, item, item_text), "benchmark_windows")
     items = windows.select("item_id", "item").distinct()
@@ -117,7 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     sizes = [r["size"] for r in windows.select("size").distinct().orderBy("size").collect()]
     words = docs.select(F.col(key).alias("key"), word_hashes(text).alias("words"))
     tiles = F.concat(F.array().cast("array<struct<start:int,size:int,words:array<bigint>>>"),
-                     *[_windows("words", n, n) for n in sizes])
+                     *[_windows("words", n, STEPS[n]) for n in sizes])
     # The outer form keeps the optimizer from testing for empty arrays before the hashes are made,
     # which would make them anew for every word. Its null rows match nothing.
     probes = (words.select("key", F.explode_outer(tiles).alias("tile"))

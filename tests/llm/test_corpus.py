@@ -203,6 +203,16 @@ def test_leaks_are_found_and_clean_documents_left(spark, no_docs):
     assert decontaminate.find_leaks(no_docs, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 0
 
 
+def test_leaks_of_short_items_are_found(spark):
+    items = {n: _invented(60 + n, n) for n in range(4, 11)}
+    rows = [(10 * n + k, f"{_invented(80 + k, k)} {item} {_invented(90, 7)}") for n, item in items.items() for k in range(1, 7)]
+    changed = [(1, " ".join(["other", *items[10].split(" ")[1:]])), (2, _invented(91, 300))]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows + changed, "doc_id long, text string"),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["first_word"], r["similarity"]) for r in found.collect()} == {
+        (10 * n + k, n, k, 1.0) for n in range(5, 11) for k in range(1, 7)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark, no_docs):
     def valid(number: str) -> bool:
         digits = [int(c) for c in number if c.isdigit()][::-1]
