@@ -28,8 +28,9 @@ from featurelab.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 SHINGLE = 5
-# Words in a window, by the least number of words of the items that use it.
-WINDOW_SIZES = {21: 10, 11: 6, SHINGLE: 5}
+# Words in a window, by the least number of words of the items that use it. A tile of six words needs a run
+# of eleven, and an item of eleven words with another one at its end has only ten.
+WINDOW_SIZES = {21: 10, 12: 6, SHINGLE: 5}
 # Words from one window of a document to the next, by their size.
 STEPS = {10: 10, 6: 6, 5: 1}
 MIN_SIMILARITY = 0.75

@@ -213,6 +213,16 @@ def test_leaks_of_short_items_are_found(spark):
         (10 * n + k, n, k, 1.0) for n in range(5, 11) for k in range(1, 7)}
 
 
+@pytest.mark.parametrize("n", [11, 12, 21])
+def test_leaks_with_another_word_at_the_end_are_found(spark, n):
+    item = _invented(100 + n, n).split(" ")
+    rows = [(100 * k + end, " ".join([_invented(210, k), *copy, _invented(211, 12)]))
+            for k in range(1, 11) for end, copy in enumerate((["other", *item[1:]], [*item[:-1], "other"]))]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r["doc_id"], r["first_word"]) for r in found.collect()} == {(key, key // 100) for key, _ in rows}
+
+
 def test_pseudonyms_keep_formats_and_links(spark, no_docs):
     def valid(number: str) -> bool:
         digits = [int(c) for c in number if c.isdigit()][::-1]
