@@ -26,10 +26,11 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
 
     Gives ``conv_id``, ``n_turns`` and ``n_logged``, the number of logs of exactly this conversation.
     Turns logged twice in one conversation count once; turns that share a number follow by hash; a
-    null turn number comes first.
+    null turn number comes first. Turns with a null ``conv_id`` belong to no known conversation and are
+    left out, so they neither repeat nor continue one.
     """
     role, text = _said()
-    hashed = turns.select("conv_id", "turn", F.xxhash64(role, text).alias("a"),
+    hashed = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64(role, text).alias("a"),
                           F.xxhash64(F.lit(7), text, role).alias("b")).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,8 +49,8 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     """One training text for each conversation of :func:`longest_conversations`.
 
     Every turn is written between start and end signs, under its role. A null role is rendered as
-    ``unknown`` and a null text as an empty one. Other columns are ignored, and an empty table gives
-    an empty result. One conversation is one row, so it must fit into the memory of a task.
+    ``unknown`` and a null text as an empty one. Turns with a null ``conv_id`` are left out, other columns
+    are ignored, and an empty table gives an empty result. One conversation is one row, so it must fit into the memory of a task.
     """
     role, text = _said()
     turn = F.struct("turn", F.xxhash64(role, text).alias("a"), F.xxhash64(F.lit(7), text, role).alias("b"),

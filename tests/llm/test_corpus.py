@@ -273,6 +273,14 @@ def test_conversations_stay_in_their_longest_form(spark):
     assert chat.render_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_replace_none(spark):
+    # Invented turns: those without an id would continue conversation 1.
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "bot", "hello")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = [(r["conv_id"], r["n_turns"], r["n_logged"], r["text"]) for r in chat.render_conversations(turns).collect()]
+    assert got == [(1, 1, 1, "<|im_start|>user\nhi<|im_end|>\n")]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, small_dir):
     import corpus_pipeline
 
