@@ -58,6 +58,10 @@ def _slice_counts(docs: DataFrame, lang: str, min_docs: int) -> DataFrame | None
     return sums.join(vocabulary, "place").select(F.lit(lang).alias("lang"), "source", "term", "n")
 
 
+def _in_slice(k: int, slices: int) -> Column:
+    return F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(slices)) == k)
+
+
 def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
     """Occurrences of the kept terms of each language in each of its sources: (lang, source, term, n).
 
@@ -72,8 +76,7 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, terms_at_once:
         for k in range(slices):
             part = terms.where(F.col("lang") == lang)
             if slices > 1:
-                part = part.withColumn("terms", F.filter(
-                    "terms", lambda t, k=k, slices=slices: F.pmod(F.xxhash64(t), F.lit(slices)) == k))
+                part = part.withColumn("terms", _in_slice(k, slices))
             found = _slice_counts(part, lang, min_docs)
             if found is not None:
                 counts = counts.unionByName(materialize(found, "term_counts"))
