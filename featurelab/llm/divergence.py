@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,20 +24,30 @@ from pyspark.sql import functions as F
 from featurelab.session import materialize, output_dir
 
 PARTS = 1_000_000_000
+FITS_LONG = 9_000_000_000  # times PARTS
 MIN_DOCS = 3
 TOP_TERMS = 200
 # The driver holds the vocabulary that a vectorizer fits, and so does every executor. Languages with more
 # distinct terms than this get several vectorizers, each for a slice of the terms.
-TERMS_AT_ONCE = 2_000_000
+TERMS_AT_ONCE = 5_000_000
+SIZING_SHARE = 0.1
 CELLS_AT_ONCE = 1 << 21
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def terms_of(text: Column) -> Column:
-    """Runs of ASCII letters and of all characters beyond ASCII, with A to Z in lower case."""
-    pieces = F.split(F.translate(text, _UPPER, _LOWER), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+")
-    return F.filter(pieces, lambda t: t != "")
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = pc.split_pattern_regex(pc.ascii_lower(batch.column(0)), pattern=_BETWEEN_TERMS)
+        yield pa.RecordBatch.from_arrays([terms, *batch.columns[1:]], ["terms", "lang", "source"])
+
+
+def with_terms(docs: DataFrame) -> DataFrame:
+    """The terms of each text: runs of ASCII letters and of all characters beyond ASCII, A to Z in lower case.
+
+    Texts that begin or end between terms have empty terms there.
+    """
+    return docs.select("text", "lang", "source").mapInArrow(_split, "terms array<string>, lang string, source string")
 
 
 def _slice_counts(docs: DataFrame, lang: str, min_docs: int) -> DataFrame | None:
@@ -50,7 +61,8 @@ def _slice_counts(docs: DataFrame, lang: str, min_docs: int) -> DataFrame | None
         return None
     path = output_dir(docs.sparkSession, "vocabulary")
     model.save(path)
-    vocabulary = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "term"))
+    vocabulary = docs.sparkSession.read.parquet(f"{path}/data").select(
+        F.posexplode("vocabulary").alias("place", "term")).where("term <> ''")
     vector = F.unwrap_udt("vector")
     places = model.transform(docs).select("source", F.explode(F.arrays_zip(
         vector["indices"].alias("place"), vector["values"].alias("n"))).alias("cell"))
@@ -67,12 +79,14 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, terms_at_once:
 
     ``docs`` has text, lang and source without nulls. Only pairs that occur have a row.
     """
-    terms = docs.select("lang", "source", terms_of(F.col("text")).alias("terms"))
-    distinct = (terms.select("lang", F.explode_outer("terms").alias("term"))
-                .groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).collect())
+    terms = materialize(with_terms(docs), "terms")
+    # A part of the documents has at least that part of all terms, so this never cuts too few slices. It only
+    # decides how many vectorizers share the work; all documents go into each of them.
+    some = (terms.where(F.rand(1) < SIZING_SHARE).select("lang", F.explode("terms").alias("term"))
+            .groupBy("lang").agg(F.approx_count_distinct("term").alias("n")))
     counts = docs.sparkSession.createDataFrame([], "lang string, source string, term string, n long")
-    for lang, n in sorted(distinct):
-        slices = n // terms_at_once + 1
+    for lang, n in sorted(terms.select("lang").distinct().join(some, "lang", "left").na.fill(0).collect()):
+        slices = int(n / SIZING_SHARE) // terms_at_once + 1
         for k in range(slices):
             part = terms.where(F.col("lang") == lang)
             if slices > 1:
@@ -83,51 +97,53 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, terms_at_once:
     return counts
 
 
-def _share(n: Column | int) -> Column:
+def _share(n: Column, total: Column, terms: Column) -> Column:
     """The smoothed share of a term that occurs ``n`` times, in parts of a thousand million, from 1 up."""
-    count = (n if isinstance(n, Column) else F.lit(n)).cast("decimal(20,0)") + 1
-    return F.call_function("div", count * F.lit(PARTS), F.col("total") + F.col("v")) + 1
+    count, size = n + F.lit(1).cast("long"), total + terms
+    return F.when(count < FITS_LONG, F.call_function("div", count * PARTS, size)).otherwise(
+        F.call_function("div", count.cast("decimal(20,0)") * PARTS, size)) + 1
 
 
-def _divergence(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+def _shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for arrays."""
+    if len(counts) and counts.max() >= FITS_LONG:
+        return np.array([PARTS * (int(n) + 1) // int(s) + 1 for n, s in zip(counts, sizes, strict=True)], np.int64)
+    return PARTS * (counts + 1) // sizes + 1
 
 
-def _pair_sums(groups: list[tuple[str, str, int]]):
-    """A function for Arrow batches of (lang, places, shares) that sums the differences of all pairs of sources.
+def _pair_sums(groups: dict[str, list[tuple[str, int]]]):
+    """A function for Arrow batches of (lang, sources, counts) that sums the differences of all pairs of sources.
 
-    ``groups`` lists language, source and the share of a term that the source lacks. Each task returns one
-    row for every pair of sources of a language, however many terms it saw.
+    ``groups`` lists the sources of each language, each with the total of its counts plus the number of terms.
+    Every task returns one row for a pair of sources of a language, however many terms it saw.
     """
-    by_lang: dict[str, list[tuple[str, int]]] = {}
-    for lang, source, missing in groups:
-        by_lang.setdefault(lang, []).append((source, missing))
-
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), dtype=object)
             lengths = np.diff(batch.column(1).offsets.to_numpy())
-            places = batch.column(1).flatten().to_numpy()
-            shares = batch.column(2).flatten().to_numpy()
+            holders, counts = batch.column(1).flatten(), batch.column(2).flatten().to_numpy()
             row = np.repeat(np.arange(len(lengths)), lengths)
             for lang in set(langs):
-                missing = np.array([m for _, m in by_lang[lang]], dtype=np.int64)
-                total = sums.setdefault(lang, np.zeros((len(missing), len(missing)), np.int64))
+                names = pa.array([name for name, _ in groups[lang]], pa.string())
+                sizes = np.array([size for _, size in groups[lang]], np.int64)
+                missing = _shares(np.zeros(len(sizes), np.int64), sizes)
+                total = sums.setdefault(lang, np.zeros((len(sizes), len(sizes)), np.int64))
                 rows = np.flatnonzero(langs == lang)
-                step = max(1, CELLS_AT_ONCE // len(missing))
+                step = max(1, CELLS_AT_ONCE // len(sizes))
                 for first in range(0, len(rows), step):
                     some = rows[first: first + step]
                     line = np.full(len(langs), -1)
                     line[some] = np.arange(len(some))
-                    here = line[row] >= 0
+                    here = np.flatnonzero(line[row] >= 0)
+                    places = pc.index_in(holders.take(pa.array(here)), value_set=names).to_numpy(zero_copy_only=False)
                     table = np.repeat(missing[:, None], len(some), axis=1)
-                    table[places[here], line[row[here]]] = shares[here]
+                    table[places, line[row[here]]] = _shares(counts[here], sizes[places])
                     for k, q in enumerate(table):
                         gap = table - q
                         total[:, k] += (gap * gap // q).sum(axis=1)
         for lang, total in sums.items():
-            names = [s for s, _ in by_lang[lang]]
+            names = [name for name, _ in groups[lang]]
             a, b = np.nonzero(~np.eye(len(names), dtype=bool))
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang] * len(a), pa.string()), "source": pa.array([names[k] for k in a], pa.string()),
@@ -151,31 +167,28 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     counts = source_term_counts(docs, min_docs, terms_at_once)
-    sizes = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("v"), F.sum("n").alias("lang_total"))
-    totals = (docs.select("lang", "source").distinct()
-              .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(sizes, "lang", "left").na.fill(0, ["total", "v", "lang_total"]))
-    totals = materialize(totals, "source_totals")
-
-    groups = totals.select("lang", "source", F.when(F.col("v") > 0, _share(0)).otherwise(1).alias("missing"))
-    listed = [tuple(r) for r in groups.orderBy("lang", "source").collect()]
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    shares = counts.join(F.broadcast(totals.withColumn("place", place)), ["lang", "source"]).withColumn("p", _share(F.col("n")))
-    by_term = shares.groupBy("lang", "term").agg(
-        F.collect_list(F.struct("place", "p")).alias("cells"), F.sum("n").alias("lang_n"))
-    sums = (by_term.select("lang", F.col("cells.place").alias("places"), F.col("cells.p").alias("shares"))
-            .mapInArrow(_pair_sums(listed), "lang string, source string, item string, value long")
+    by_term = materialize(counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("cells")), "terms_by_source")
+    sizes = by_term.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("lang_n").alias("lang_total"))
+    totals = materialize(
+        docs.select("lang", "source").distinct()
+        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+        .join(sizes, "lang", "left").na.fill(0, ["total", "v", "lang_total"]), "source_totals")
+
+    groups: dict[str, list[tuple[str, int]]] = {}
+    for r in totals.orderBy("lang", "source").collect():
+        groups.setdefault(r["lang"], []).append((r["source"], r["total"] + r["v"]))
+    sums = (by_term.select("lang", F.col("cells.source").alias("sources"), F.col("cells.n").alias("counts"))
+            .mapInArrow(_pair_sums(groups), "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     other = totals.select("lang", F.col("source").alias("item"))
     pairs = (totals.select("lang", "source").join(other, "lang").where("source <> item")
              .join(sums, ["lang", "source", "item"], "left").na.fill(0, ["value"]))
 
-    q = _share(F.col("lang_n"))
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    in_lang = in_lang.join(F.broadcast(sizes.withColumnRenamed("lang_total", "total")), "lang").select("lang", "term", q.alias("q"))
-    terms = (shares.join(in_lang, ["lang", "term"]).where("p > q")
-             .select("lang", "source", F.col("term").alias("item"), _divergence(F.col("p"), F.col("q")).alias("value")))
+    p, q = _share(F.col("n"), F.col("total"), F.col("v")), _share(F.col("lang_n"), F.col("lang_total"), F.col("v"))
+    terms = (by_term.select("lang", F.col("term").alias("item"), "lang_n", F.inline("cells"))
+             .join(totals, ["lang", "source"]).select("lang", "source", "item", p.alias("p"), q.alias("q")).where("p > q")
+             .select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value")))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
