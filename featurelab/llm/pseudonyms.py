@@ -31,9 +31,9 @@ KINDS = {
     "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     # Other groups of four digits may stand before or after those of a card number.
-    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,999})",
+    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3,999}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
 }
-_CARD = r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})$"
+_CARD = r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})$"
 _CARD_LENGTH = 19  # at most, with separators
 PATTERN = r"(?<![0-9A-Za-z])(?:" + "|".join(KINDS.values()) + r")(?![0-9A-Za-z])"
 
@@ -55,10 +55,16 @@ def _permute(key: str, kind: str, units: Column) -> Column:
 
         def shifted(drawn: Column) -> Column:
             return F.transform(state["l"], lambda u, at: F.struct(
-                ((u["v"] + F.conv(F.substr(drawn, at % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int")) % u["m"]).alias("v"),
+                ((u["v"] + F.conv(F.substr(drawn, at * 4 + 1, F.lit(4)), 16, 10).cast("int")) % u["m"]).alias("v"),
                 u["m"].alias("m")))
 
-        return F.struct(state["r"].alias("l"), _let(digest, shifted).alias("r"))
+        def enough(first: Column) -> Column:
+            """Four signs for every place; a digest has them for 16 places, so longer values draw more."""
+            more = F.transform(F.sequence(F.lit(1), F.ceil(F.size(state["l"]) / 16).cast("int")),
+                               lambda k: F.sha2(F.concat(first, k.cast("string")).cast("binary"), 256))
+            return F.when(F.size(state["l"]) > 16, F.array_join(more, "")).otherwise(first)
+
+        return F.struct(state["r"].alias("l"), _let(_let(digest, enough), shifted).alias("r"))
 
     def rounds(u: Column) -> Column:
         half = F.ceil(F.size(u) / 2).cast("int")

@@ -288,3 +288,33 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, small_dir):
     made = corpus_pipeline.run(spark, small_dir)
     assert made.columns == [*docs.columns, "shard", "slot"]
     assert 0 < made.count() and made.join(docs, ["doc_id", "text"], "left_anti").count() == 0
+
+
+def test_pseudonyms_of_long_secrets_keep_no_differences(spark):
+    rng = random.Random(8)
+    secrets = ["".join(rng.choice("0123456789abcdef") for _ in range(64)) for _ in range(60)]  # made up for this test
+    frame = spark.createDataFrame([(k, f"key {s} end") for k, s in enumerate(secrets)], "doc_id long, text string")
+    made = [r["text"].split(" ")[1] for r in pseudonyms.pseudonymize(frame, "secret").orderBy("doc_id").collect()]
+    assert len(set(made)) == 60
+
+    def kind(sign):
+        return sign.isdigit()
+
+    same = pairs = 0
+    for old, new in zip(secrets, made, strict=True):
+        assert list(map(kind, old)) == list(map(kind, new))
+        for at in (*range(16), *range(32, 48)):
+            if kind(old[at]) and kind(old[at + 16]):
+                pairs += 1
+                same += (int(old[at]) - int(old[at + 16]) - int(new[at]) + int(new[at + 16])) % 10 == 0
+    assert pairs > 500 and same < 0.2 * pairs  # chance alone gives a tenth
+
+
+def test_cards_in_groups_of_four_six_and_five_digits(spark):
+    # The public test number of a card network, and the same with a wrong check digit.
+    texts = ["pay 3782 822463 10005 now", "pay 3782-822463-10005 now", "pay 3782 822463 10006 now"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = pseudonyms.pseudonymize(frame, "secret").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in got] == [1, 1, 0]
+    assert got[0]["text"] != texts[0] and re.fullmatch(r"pay \d{4} \d{6} \d{5} now", got[0]["text"])
+    assert got[1]["text"].replace("-", " ") == got[0]["text"] and got[2]["text"] == texts[2]
