@@ -200,3 +200,11 @@ def test_global_rank_is_gapless_over_many_ranges(spark):
     values = spark.range(50_000).select(F.xxhash64("id").alias("v"))
     ranked = global_rank(values, ["v"], partitions=16).orderBy("v").select("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 50_001))
+
+
+def test_notes_in_turn_are_onsets_of_their_own(spark):
+    # Eight notes 1.6 line distances apart, boxes not touching; then a chord with one head pushed aside.
+    rows = [(1, k, 100 + 16 * k, 12, 10) for k in range(8)] + [(1, 8, 300, 12, 10), (1, 9, 300, 12, 10), (1, 10, 311, 12, 10)]
+    page = spark.createDataFrame(rows, "image_id long, symbol_id long, total_pixel long, w int, line_sep int")
+    found = {r.symbol_id: r.onset_group for r in symbols.group_onsets(page).collect()}
+    assert found == {**{k: k for k in range(8)}, 8: 8, 9: 8, 10: 8}
