@@ -48,6 +48,10 @@ SCHEMAS: dict[str, str] = {
         cy DOUBLE, area DOUBLE, x DOUBLE, y DOUBLE, w DOUBLE, h DOUBLE, width DOUBLE,
         height DOUBLE, aspectratio DOUBLE, extent DOUBLE, solidity DOUBLE, angle DOUBLE,
         faults DOUBLE""",
+    "labelled_pixels": "image_id BIGINT, y INT, x INT, grey INT",
+    "labelled_symbols": """
+        symbol_id BIGINT, image_id BIGINT, page_height INT, page_width INT, task STRING, labels STRING,
+        x INT, y INT, w INT, h INT""",
     "staff_params": """
         image_id BIGINT, line_sep INT, n_lines INT, line_thickness INT, margin INT,
         line_height INT, width INT""",
