@@ -13,7 +13,10 @@ all documents agree on finds all pairs.
 
 Equal sets are one node from the start. The lists first link each document to the most typical one in
 its lists, which joins large groups of near copies by few comparisons; then all pairs that still lie in
-different groups are counted and compared, so that no link is lost.
+different groups are counted and compared, so that no link is lost. How often two documents must meet
+depends on the sizes of both. The lists of many documents are merged only for those that are in enough of
+them to have a partner there; pairs that also meet in a list of few documents are found in that list. So the
+outlying members of a large group, whose rare shingles are mostly their own, are not paired with all others.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ SIMILARITY = 75  # percent
 CELL_BITS = 20
 _PART_BITS = 16
 BITMAP_BITS = 23
+FEW = 64  # documents in a list that is merged for all of them
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -62,6 +66,17 @@ def _needed_column(n: str) -> Column:
     return F.floor(F.col(n) / 12) + 1
 
 
+def _meetings_needed() -> Column:
+    """How often documents of ``n_a`` and ``n_b`` shingles must meet in the short lists to be similar.
+
+    Similar sets share at least ``SIMILARITY / (100 + SIMILARITY)`` of the sum of their sizes. Only so many
+    of these shingles can be missing from the lists as the document with more frequent shingles leaves out.
+    """
+    common = F.ceil(SIMILARITY * (F.col("n_a") + F.col("n_b")) / (100 + SIMILARITY))
+    left_out = [F.greatest(F.ceil(SIMILARITY * F.col(n) / 100) - _needed_column(n), F.lit(0)) for n in ("n_a", "n_b")]
+    return common - F.greatest(*left_out)
+
+
 def _sets_and_counts(docs: DataFrame) -> DataFrame:
     """One row for each document with its node, and rows with the counts of shingles of each task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +120,7 @@ def _frequencies(found: DataFrame) -> np.ndarray:
 
 
 def _short_lists(docs: DataFrame, frequency: np.ndarray, buckets: int) -> DataFrame:
-    """The rare shingles that at least two nodes share: ``shingle``, ``node`` and ``n``."""
+    """The rare shingles that at least two nodes share: ``shingle``, ``node``, ``n`` and ``size``, the nodes in its list."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, hashes, nodes, sizes = set(), [], [], []
@@ -146,13 +161,13 @@ def _short_lists(docs: DataFrame, frequency: np.ndarray, buckets: int) -> DataFr
             new = np.ones(len(rows), bool)
             new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
             rows = rows[new]
-            same = np.zeros(len(rows) + 1, bool)
-            same[1:-1] = rows[1:, 0] == rows[:-1, 0]
-            rows = rows[same[1:] | same[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, k]) for k in range(3)], ["shingle", "node", "n"])
+            _, sizes = np.unique(rows[:, 0], return_counts=True)
+            sizes = np.repeat(sizes, sizes)
+            rows, sizes = rows[sizes > 1], sizes[sizes > 1]
+            yield pa.RecordBatch.from_arrays([*(pa.array(rows[:, k]) for k in range(3)), pa.array(sizes)], ["shingle", "node", "n", "size"])
 
     return (docs.select("text").mapInArrow(post, "bucket int, rows binary").repartition(buckets, "bucket")
-            .mapInArrow(shared, "shingle bigint, node bigint, n bigint"))
+            .mapInArrow(shared, "shingle bigint, node bigint, n bigint, size bigint"))
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -224,42 +239,64 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _counted(meetings: DataFrame) -> DataFrame:
-    """Pairs that meet often enough in the lists, and whose sizes allow them to be similar."""
-    enough = F.count("*") >= F.least(_needed_column("n_a"), _needed_column("n_b"))
+def _possible(met: str) -> Column:
+    """Whether two nodes can be similar by their sizes, and by the number of lists that each is in."""
     sizes = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    return meetings.where(sizes).groupBy("a", "b", "n_a", "n_b").agg(enough.alias("enough")).where("enough").select("a", "b")
+    return sizes & (F.least(f"{met}_a", f"{met}_b") >= _meetings_needed())
+
+
+def _counted(meetings: DataFrame, met: str, elsewhere: str | None = None) -> DataFrame:
+    """Pairs that meet often enough in lists of which each node is in ``met``, or may do so with the lists ``elsewhere``."""
+    more = F.least(f"{elsewhere}_a", f"{elsewhere}_b") if elsewhere else F.lit(0)
+    counted = meetings.where(_possible(met)).groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + F.any_value(more)).alias("meetings"))
+    return counted.where(F.col("meetings") >= _meetings_needed()).select("a", "b")
+
+
+def _as(side: str) -> list[Column]:
+    """The columns of a node in the lists as one side of a pair."""
+    return [F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "met", "met_many"))]
 
 
 def similar_nodes(docs: DataFrame, nodes: DataFrame, frequency: np.ndarray) -> DataFrame:
     """Groups of linked nodes: ``node`` and ``group``, for nodes with at least one link."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = materialize(_short_lists(docs, frequency, buckets), "short_lists")
-    # A node that rarely meets any other has no partner.
-    often = lists.groupBy("node", "n").agg(F.count("*").alias("met")).where(F.col("met") >= _needed_column("n"))
+    # A node that rarely meets any other has no partner. The most typical nodes have few shingles outside long lists.
+    often = (lists.groupBy("node", "n").agg(F.count("*").alias("met"), (F.sum(F.log2("size")) / F.col("n")).alias("typical"),
+                                         F.count_if(F.col("size") > FEW).alias("met_many"))
+             .where(F.col("met") >= _needed_column("n")))
     often = materialize(often, "candidate_nodes")
+    lists = lists.select("shingle", "node", "n", (F.col("size") > FEW).alias("many"))
     lists = materialize(lists.join(often, ["node", "n"]), "candidate_lists")
     sets = materialize(_sets_of(docs, often.select("node")), "candidate_sets")
 
-    a, b = F.col("node").alias("a"), F.col("node").alias("b")
-    typical = lists.groupBy("shingle").agg(F.max(F.struct("met", "node", "n")).alias("top"))
-    first = materialize(_counted(
-        lists.join(typical, "shingle").where("node <> top.node")
-        .select(a, F.col("top.node").alias("b"), F.col("n").alias("n_a"), F.col("top.n").alias("n_b"))), "first_pairs")
+    top = lists.groupBy("shingle").agg(F.max(F.struct("typical", "node", "n", "met", "met_many")).alias("top"))
+    top = top.select("shingle", "top.*").select("shingle", *_as("b"))
+    # Lists differ in their most typical node, so half of the meetings do here.
+    first = lists.select("shingle", *_as("a")).join(top, "shingle").where("a <> b").where(_possible("met"))
+    first = first.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("meetings")).where(2 * F.col("meetings") >= _meetings_needed())
+    first = materialize(first.select("a", "b"), "first_pairs")
     links = materialize(_links(first, sets), "first_links")
 
     groups = components(links)
-    placed = materialize(lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")), "placed_lists")
+    placed = materialize(lists.drop("typical").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")), "placed_lists")
     # In each list, all that lie outside its largest group meet all of other groups.
     sizes = placed.groupBy("shingle", "group").agg(F.count("*").alias("size"))
     main = (sizes.groupBy("shingle").agg(F.max(F.struct("size", "group")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", F.col("main.group").alias("main")))
     several = placed.join(main, "shingle")
-    outside = several.where("group <> main").select("shingle", a, F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-    others = several.select("shingle", b, F.col("n").alias("n_b"), F.col("group").alias("group_b"), "main")
-    meetings = outside.join(others, "shingle").where("group_a <> group_b AND (group_b = main OR a < b)")
+    outside = several.where("group <> main").select("shingle", "many", *_as("a"), F.col("group").alias("group_a"))
+    others = several.select("shingle", "many", *_as("b"), F.col("group").alias("group_b"), "main")
+    # Which of the two lies outside differs from list to list.
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    rest = _counted(meetings.select(*pair, F.least("n_a", "n_b").alias("n_a"), F.greatest("n_a", "n_b").alias("n_b")))
+    ordered = [f(f"{c}_a", f"{c}_b").alias(f"{c}_{side}") for c in ("n", "met", "met_many")
+               for f, side in ((F.least, "a"), (F.greatest, "b"))]
+
+    def met_in(lists: str) -> DataFrame:
+        return (outside.where(lists).drop("many").join(others.where(lists).drop("many"), "shingle")
+                .where("group_a <> group_b AND (group_b = main OR a < b)").select(*pair, *ordered))
+
+    rest = _counted(met_in("NOT many"), "met", elsewhere="met_many").unionAll(_counted(met_in("many"), "met_many")).distinct()
     rest = materialize(rest.join(first.select(*pair), ["a", "b"], "left_anti"), "other_pairs")
     return components(links.unionAll(_links(rest, sets)))
 

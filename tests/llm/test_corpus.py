@@ -107,6 +107,38 @@ def test_similar_documents_equal_all_pairs(docs, no_docs, texts):
     assert similar_texts.similar_documents(no_docs).count() == 0
 
 
+def test_many_near_copies_around_the_threshold_equal_all_pairs(spark):
+    # Up to six changed words are about the limit at 150 words; half of the changes come from a few that copies share.
+    rng = random.Random(7)
+    bases = [_invented(60 + k, 150).split(" ") for k in range(2)]
+    made = []
+    for k in range(500):
+        words = list(bases[k % 5 == 0])
+        for _ in range(rng.randint(0, 8)):
+            shared = rng.random() < 0.5
+            at = rng.choice((20, 60, 61, 100)) if shared else rng.randrange(150)
+            words[at] = f"other{at}" if shared else f"own{k}x{at}"
+        made.append(words[: rng.choice((150, 150, 140, 120))])
+    sets = [{tuple(w[i: i + 5]) for i in range(len(w) - 4)} for w in made]
+    least = list(range(len(made)))
+
+    def root(i: int) -> int:
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for i in range(len(made)):
+        for j in range(i):
+            common = len(sets[i] & sets[j])
+            if 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common):
+                low, high = sorted((root(i), root(j)))
+                least[high] = low
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts.similar_documents(rows).collect()}
+    assert got == {i: root(i) for i in range(len(made))}
+    assert len(set(got.values())) > 20
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     links = spark.createDataFrame([*chain, (7, 3), (7, 9), (9, 12), (5, 5)], "a long, b long")
