@@ -58,7 +58,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     spoken = F.transform(F.array_distinct(F.array_sort(F.collect_list(turn))),
                          lambda t: F.concat(F.lit("<|im_start|>"), t["role"], F.lit("\n"), t["text"], F.lit("<|im_end|>\n")))
     kept = longest_conversations(turns)
-    return (turns.join(kept, "conv_id").groupBy("conv_id", "n_turns", "n_logged")
+    return (turns.select("conv_id", "turn", "role", "text").join(kept, "conv_id").groupBy("conv_id", "n_turns", "n_logged")
             .agg(F.array_join(spoken, "").alias("text")))
 
 

@@ -97,10 +97,10 @@ def with_copies(docs: DataFrame, thresholds: DataFrame, key: str = "doc_id", sou
     Rows with the same key share their draw and are taken together. A null source is a source of its
     own. Columns with the names of the new ones give way to them, and an empty table stays empty.
     """
-    copies = F.least(F.col("passes") + (_draw(key, seed) < F.col("below")).cast("int"), F.lit(MOST_REPEATS))
+    copies = F.least(F.col("__passes") + (_draw(key, seed) < F.col("__below")).cast("int"), F.lit(MOST_REPEATS))
     new = ("source_size", "target", "copies")
-    state = thresholds.select("s", "passes", "below", *[F.col(c).alias(f"__{c}") for c in new[:2]])
-    joined = docs.join(state, F.col(f"`{source}`").eqNullSafe(F.col("s"))).withColumn("__copies", copies)
+    state = thresholds.select(*[F.col(c).alias(f"__{c}") for c in ("s", "passes", "below", *new[:2])])
+    joined = docs.join(state, F.col(f"`{source}`").eqNullSafe(F.col("__s"))).withColumn("__copies", copies)
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], *[F.col(f"__{c}").alias(c) for c in new])
 
 

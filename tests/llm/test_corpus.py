@@ -350,3 +350,18 @@ def test_cards_in_groups_of_four_six_and_five_digits(spark):
     assert [r["n_replaced"] for r in got] == [1, 1, 0]
     assert got[0]["text"] != texts[0] and re.fullmatch(r"pay \d{4} \d{6} \d{5} now", got[0]["text"])
     assert got[1]["text"].replace("-", " ") == got[0]["text"] and got[2]["text"] == texts[2]
+
+
+def test_columns_with_names_of_the_operators_own_keep_their_values(spark, docs):
+    import corpus_pipeline
+
+    names = ("target", "copies", "source_size", "s", "passes", "below", "document")
+    wide = docs.select("*", *[F.concat(F.lit(f"{n} of "), "doc_id").alias(n) for n in names])
+    mixed = corpus_pipeline.mix_sources(spark, wide, "")
+    assert mixed.columns == wide.columns
+    rows = mixed.collect()
+    assert rows
+    assert all(r[n] == f"{n} of {r['doc_id']}" for r in rows for n in names)
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 1, "user", "Hello", 9, 9)], "conv_id long, turn int, role string, text string, n_turns int, n_logged int")
+    assert [(r["n_turns"], r["n_logged"]) for r in chat.render_conversations(turns).collect()] == [(1, 1)]
