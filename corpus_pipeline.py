@@ -36,9 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each source its share of the corpus: leave documents out, or repeat them."""
-    taken = with_copies(docs, mix_thresholds(docs)).where("copies > 0")
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Give each source its share of the corpus: leave documents out, or repeat them.
+
+    The documents are a struct while they are mixed, so that their columns may have any names.
+    """
+    whole = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    taken = with_copies(whole, mix_thresholds(docs)).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
