@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import string_columns
-from featurelab.operators import metrics, models, sampling
+from featurelab.operators import linear, metrics, models, sampling
 from featurelab.operators import transforms as T
 from featurelab.plans.explorer import feature_catalog, fill_categorical_nulls, load_dataset, require_complete
 from featurelab.plans.features import PREPROCESS_COLUMNS, fit_preprocess
@@ -143,3 +143,54 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
             vector_to_array("probability")[1].alias("score"))
         out = scored if out is None else out.unionByName(scored)
     return out
+
+
+ANNUITY_FEATURES = ("amt_credit", "amt_goods_price", "amt_income_total", "days_birth")
+RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def ridge_fold_errors(rows: DataFrame, features: Sequence[str], label: str, penalties: Sequence[float]) -> DataFrame:
+    """Root mean squared error of a ridge model on each fold it was not fitted on: (penalty, fold, rmse).
+
+    One aggregate holds what all fits need, and one more pass scores them all.
+    """
+    shift = linear.shifts(rows, features, label)
+    by_fold = {fold: m for (fold,), m in linear.grouped_moments(rows, features, label, ["fold"], shift).items()}
+    fitted, held_out, tasks = {}, {}, {}
+    for penalty in penalties:
+        for fold in by_fold:
+            first, *others = (m for f, m in by_fold.items() if f != fold)
+            name = f"m{len(tasks)}"
+            tasks[name] = (float(penalty), fold)
+            fitted[name] = linear.solve_ridge(sum(others, first), features, shift, penalty)
+            held_out[name] = (name, F.col("fold") == fold)
+    errors = linear.squared_error_sums(rows, label, fitted, held_out)
+    found = [(*tasks[name], float((total / n) ** 0.5)) for name, (total, n) in errors.items()]
+    return rows.sparkSession.createDataFrame(found, "penalty double, fold int, rmse double")
+
+
+def regression_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the annuity of every test applicant by a ridge model of its logarithm.
+
+    The test table's own annuity is never read. The errors of all folds, train with residuals in units of the
+    annuity, and the submission are written as tables. Training applicants without an annuity are left out.
+    """
+    train = load_table(spark, data_dir, "application_train").where("amt_annuity IS NOT NULL")
+    test = load_table(spark, data_dir, "application_test").select("sk_id_curr", *ANNUITY_FEATURES)
+    impute = T.Recipe(steps=T.fit_simple_imputer(train, dict.fromkeys(ANNUITY_FEATURES, "median")))
+    recipe = impute.then(T.fit_standard(impute.transform(train), ANNUITY_FEATURES, ddof=0))
+    rows = recipe.transform(train).select("sk_id_curr", "amt_annuity", *ANNUITY_FEATURES, F.log1p("amt_annuity").alias("log_annuity"))
+    require_complete(rows, ANNUITY_FEATURES)
+    rows = materialize(sampling.balanced_folds(rows, "sk_id_curr", 5), "annuity_rows")
+
+    out = output_dir(spark, "annuity_submission")
+    errors = ridge_fold_errors(rows, ANNUITY_FEATURES, "log_annuity", RIDGE_PENALTIES)
+    summary = Window.partitionBy("penalty")
+    (errors.withColumn("mean_rmse", F.avg("rmse").over(summary))
+     .withColumn("std_rmse", F.stddev_pop("rmse").over(summary)).write.parquet(f"{out}/fold_scores"))
+    best = errors.groupBy("penalty").agg(F.avg("rmse").alias("mean")).orderBy("mean", F.desc("penalty")).first()["penalty"]
+    annuity = F.expm1(linear.fit_ridge(rows, ANNUITY_FEATURES, "log_annuity", best).predict())
+    fitted = metrics.add_residuals(rows.withColumn("predicted", annuity), "amt_annuity", "predicted")
+    train.join(fitted.select("sk_id_curr", "residuals"), "sk_id_curr").write.parquet(f"{out}/train")
+    recipe.transform(test).select("sk_id_curr", annuity.alias("amt_annuity")).write.parquet(f"{out}/submission")
+    return spark.read.parquet(f"{out}/submission")

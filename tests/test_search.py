@@ -71,3 +71,12 @@ def test_selection_of_applicant_columns(spark, small_dir):
     places = [(r["position"], n) for n, r in found.items() if r["position"]]
     assert [n for _, n in sorted(places)] == sorted(n for _, n in places)
     assert found["ext_source_1"]["position"] and not found["target"]["position"]
+
+
+def test_annuities_of_test_applicants_are_near(spark, mid_dir):
+    made = search.regression_submission(spark, mid_dir)
+    test = spark.read.parquet(f"{mid_dir}/application_test.parquet")
+    assert made.count() == test.count() and made.where("amt_annuity IS NULL").count() == 0
+    true = test.where("amt_annuity IS NOT NULL").select("sk_id_curr", F.col("amt_annuity").alias("true"))
+    gap = F.log1p("amt_annuity") - F.log1p("true")
+    assert made.join(true, "sk_id_curr").agg(F.sqrt(F.avg(gap * gap))).first()[0] <= 0.45
