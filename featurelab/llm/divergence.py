@@ -30,71 +30,117 @@ TOP_TERMS = 200
 # The driver holds the vocabulary that a vectorizer fits, and so does every executor. Languages with more
 # distinct terms than this get several vectorizers, each for a slice of the terms.
 TERMS_AT_ONCE = 5_000_000
-SIZING_SHARE = 0.1
 CELLS_AT_ONCE = 1 << 21
 
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_NO_LETTERS = "".join(chr(k) for k in (*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)))
+_TERMS = "lang string, source string, terms array<string>, layer boolean"
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms = pc.split_pattern_regex(pc.ascii_lower(batch.column(0)), pattern=_BETWEEN_TERMS)
-        yield pa.RecordBatch.from_arrays([terms, *batch.columns[1:]], ["terms", "lang", "source"])
+def _layers(terms: pa.ListArray, lang: str, min_docs: int) -> Iterator[list[pa.Array]]:
+    """Rows that stand for all these documents where only document frequencies up to ``min_docs`` matter.
+
+    A term of n documents is in the first n rows, and in no more than ``min_docs``.
+    """
+    coded = terms.flatten().dictionary_encode()
+    doc = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+    distinct = np.unique(doc * len(coded.dictionary) + coded.indices.to_numpy())
+    frequency = np.bincount(distinct % max(1, len(coded.dictionary)), minlength=len(coded.dictionary))
+    for k in range(1, min(min_docs, int(frequency.max(initial=0))) + 1):
+        layer = coded.dictionary.take(pa.array(np.flatnonzero(frequency >= k)))
+        yield [pa.array([lang], pa.string()), pa.nulls(1, pa.string()),
+               pa.ListArray.from_arrays(pa.array([0, len(layer)], pa.int32()), layer), pa.array([True])]
 
 
-def with_terms(docs: DataFrame) -> DataFrame:
+def with_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The terms of each text: runs of ASCII letters and of all characters beyond ASCII, A to Z in lower case.
 
-    Texts that begin or end between terms have empty terms there.
+    Texts without terms are left out. Rows marked ``layer`` are no documents: a vectorizer that is fitted on
+    them finds the terms of at least ``min_docs`` documents, as it would in the many more rows of the documents.
     """
-    return docs.select("text", "lang", "source").mapInArrow(_split, "terms array<string>, lang string, source string")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pc.ascii_trim(pc.ascii_lower(batch.column(2)), characters=_NO_LETTERS)
+            filled = pc.not_equal(text, "")
+            langs, sources = batch.column(0).filter(filled), batch.column(1).filter(filled)
+            terms = pc.split_pattern_regex(text.filter(filled), pattern=_BETWEEN_TERMS)
+            rows = [[langs, sources, terms, pa.array(np.zeros(len(terms), bool))]]
+            for lang in langs.unique().to_pylist():
+                rows += _layers(terms.filter(pc.equal(langs, lang)), lang, min_docs)
+            for row in rows:
+                yield pa.RecordBatch.from_arrays(row, ["lang", "source", "terms", "layer"])
 
+    return docs.select("lang", "source", "text").mapInArrow(split, _TERMS)
 
-def _slice_counts(docs: DataFrame, lang: str, min_docs: int) -> DataFrame | None:
-    """(lang, source, term, n) for the kept terms of one language, or None if it keeps none."""
+
+def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of the sparse vectors of each source, one row for each place that is not zero."""
+    for batch in batches:
+        source = batch.column(0).dictionary_encode()
+        places, counts = batch.column(1).flatten().to_numpy().astype(np.int64), batch.column(2).flatten().to_numpy()
+        holder = np.repeat(source.indices.to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+        cell = holder.astype(np.int64) << 32 | places
+        order = np.argsort(cell)
+        cells, first = np.unique(cell[order], return_index=True)
+        sums = np.add.reduceat(counts[order], first) if len(first) else counts
+        yield pa.RecordBatch.from_arrays([
+            source.dictionary.take(pa.array(cells >> 32)), pa.array((cells & 0xFFFFFFFF).astype(np.int32)),
+            pa.array(sums.astype(np.int64))], ["source", "place", "n"])
+
+
+def _slice_counts(terms: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame] | None:
+    """Of the kept terms of one language, (place, term) and (source, place, n); None if it keeps none."""
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1)
     try:
-        model = vectorizer.fit(docs)
+        model = vectorizer.fit(terms.where("layer"))
     except IllegalArgumentException as error:
         if "vocabulary size" not in str(error):
             raise
         return None
-    path = output_dir(docs.sparkSession, "vocabulary")
+    path = output_dir(terms.sparkSession, "vocabulary")
     model.save(path)
-    vocabulary = docs.sparkSession.read.parquet(f"{path}/data").select(
-        F.posexplode("vocabulary").alias("place", "term")).where("term <> ''")
+    vocabulary = terms.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "term"))
     vector = F.unwrap_udt("vector")
-    places = model.transform(docs).select("source", F.explode(F.arrays_zip(
-        vector["indices"].alias("place"), vector["values"].alias("n"))).alias("cell"))
-    sums = places.groupBy("source", F.col("cell.place").alias("place")).agg(F.sum(F.col("cell.n").cast("long")).alias("n"))
-    return sums.join(vocabulary, "place").select(F.lit(lang).alias("lang"), "source", "term", "n")
+    sums = (model.transform(terms.where("NOT layer")).select("source", vector["indices"].alias("places"), vector["values"].alias("counts"))
+            .mapInArrow(_sum_vectors, "source string, place int, n long")
+            .groupBy("source", "place").agg(F.sum("n").alias("n")))
+    return vocabulary, sums
 
 
 def _in_slice(k: int, slices: int) -> Column:
     return F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(slices)) == k)
 
 
-def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, terms_at_once: int = TERMS_AT_ONCE) -> DataFrame:
-    """Occurrences of the kept terms of each language in each of its sources: (lang, source, term, n).
+def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS,
+                       terms_at_once: int = TERMS_AT_ONCE) -> tuple[DataFrame, DataFrame]:
+    """The kept terms of each language, and how often each of its sources has them.
 
-    ``docs`` has text, lang and source without nulls. Only pairs that occur have a row.
+    ``docs`` has text, lang and source without nulls. The first table is (lang, part, place, term), where part
+    and place number the terms. The second is (lang, part, place, lang_n, cells): the occurrences of a term in
+    its language, and a list of (source, n) for the sources that have it.
     """
-    terms = materialize(with_terms(docs), "terms")
-    # A part of the documents has at least that part of all terms, so this never cuts too few slices. It only
-    # decides how many vectorizers share the work; all documents go into each of them.
-    some = (terms.where(F.rand(1) < SIZING_SHARE).select("lang", F.explode("terms").alias("term"))
-            .groupBy("lang").agg(F.approx_count_distinct("term").alias("n")))
-    counts = docs.sparkSession.createDataFrame([], "lang string, source string, term string, n long")
-    for lang, n in sorted(terms.select("lang").distinct().join(some, "lang", "left").na.fill(0).collect()):
-        slices = int(n / SIZING_SHARE) // terms_at_once + 1
+    spark = docs.sparkSession
+    terms = materialize(with_terms(docs, min_docs), "terms")
+    # The first layers hold every term, so these sizes never cut too few slices. They only decide how many
+    # vectorizers share the work; all documents go into each of them.
+    sizes = (terms.where("layer").select("lang", F.explode("terms").alias("term"))
+             .groupBy("lang").agg(F.approx_count_distinct("term").alias("n")))
+    vocabulary = spark.createDataFrame([], "lang string, part int, place int, term string")
+    counts = spark.createDataFrame([], "lang string, part int, place int, lang_n long, cells array<struct<source: string, n: long>>")
+    for lang, n in sorted(sizes.collect()):
+        slices = n // terms_at_once + 1
         for k in range(slices):
-            part = terms.where(F.col("lang") == lang)
+            some = terms.where(F.col("lang") == lang)
             if slices > 1:
-                part = part.withColumn("terms", _in_slice(k, slices))
-            found = _slice_counts(part, lang, min_docs)
+                some = some.withColumn("terms", _in_slice(k, slices))
+            found = _slice_counts(some, min_docs)
             if found is not None:
-                counts = counts.unionByName(materialize(found, "term_counts"))
-    return counts
+                named = [F.lit(lang).alias("lang"), F.lit(k).alias("part")]
+                by_term = found[1].groupBy("place").agg(
+                    F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("cells"))
+                vocabulary = vocabulary.unionByName(found[0].select(*named, "place", "term"))
+                counts = counts.unionByName(materialize(by_term.select(*named, "place", "lang_n", "cells"), "term_counts"))
+    return vocabulary, counts
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -166,13 +212,11 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     report, so a task holds one number for each; sources are expected in thousands, not millions.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = source_term_counts(docs, min_docs, terms_at_once)
-    by_term = materialize(counts.groupBy("lang", "term").agg(
-        F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("cells")), "terms_by_source")
+    vocabulary, by_term = source_term_counts(docs, min_docs, terms_at_once)
     sizes = by_term.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("lang_n").alias("lang_total"))
+    sums = by_term.select("lang", F.inline("cells")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     totals = materialize(
-        docs.select("lang", "source").distinct()
-        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+        docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left")
         .join(sizes, "lang", "left").na.fill(0, ["total", "v", "lang_total"]), "source_totals")
 
     groups: dict[str, list[tuple[str, int]]] = {}
@@ -186,12 +230,16 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
              .join(sums, ["lang", "source", "item"], "left").na.fill(0, ["value"]))
 
     p, q = _share(F.col("n"), F.col("total"), F.col("v")), _share(F.col("lang_n"), F.col("lang_total"), F.col("v"))
-    terms = (by_term.select("lang", F.col("term").alias("item"), "lang_n", F.inline("cells"))
-             .join(totals, ["lang", "source"]).select("lang", "source", "item", p.alias("p"), q.alias("q")).where("p > q")
-             .select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value")))
-
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    terms = (by_term.select("lang", "part", "place", "lang_n", F.inline("cells")).join(totals, ["lang", "source"])
+             .select("lang", "source", "part", "place", p.alias("p"), q.alias("q")).where("p > q")
+             .withColumn("value", F.expr("(p - q) * (p - q) div q")))
+
+    # Only terms that can be among the first, ties included, need their names.
+    group = Window.partitionBy("lang", "source")
+    first = terms.withColumn("rank", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("rank") <= top)
+    named = first.join(vocabulary, ["lang", "part", "place"]).select("lang", "source", F.col("term").alias("item"), "value")
+    order = group.orderBy(F.desc("value"), "item")
+    ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return (pairs.withColumn("rank", F.row_number().over(order)).withColumn("part", F.lit("pair"))
             .unionByName(ranked.withColumn("part", F.lit("term")))
             .select("lang", "source", "part", "item", "value", "rank"))
