@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import NUMERIC_TYPE_NAMES
+from featurelab.operators.quantiles import exact_quantiles
 from featurelab.session import materialize
 
 
@@ -89,18 +90,12 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
                                           (F.col("count") / F.lit(rows)).alias("share"))
 
 
-def grouped_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles per group, interpolated at position p·(n-1) of the sorted values."""
-    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(
-        F.count(col).alias("n"), F.percentile(F.col(col), list(probs)).alias("q"))
-
-
 def letter_values(df: DataFrame, group: str, col: str, depth: int = 4) -> DataFrame:
     """Median and nested tail quantiles (1/4, 1/8, ...) per group, with the count beyond the deepest."""
     probs = []
     for k in range(1, depth + 1):
         probs += [2.0 ** -k, 1 - 2.0 ** -k]
-    q = grouped_quantiles(df, [group], col, probs)
+    q = exact_quantiles(df, [group], [col], probs)
     deepest = q.select(group, F.col("q")[2 * depth - 2].alias("lo"), F.col("q")[2 * depth - 1].alias("hi"))
     vals = df.where(F.col(col).isNotNull()).select(group, col)
     outside = (vals.join(deepest, vals[group].eqNullSafe(deepest[group]))

@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import quote
+from featurelab.operators.quantiles import column_quantiles, group_medians
+from featurelab.session import output_dir
 
-Step = tuple[str, str]
+Step = tuple[str, ...]  # output column, expression; then, for a table of levels, its key column and path
+
+# Levels up to this many stand in the expression of a step; more are kept as a table and joined.
+INLINE_LEVELS = 1_000
+LEVEL_VALUE = "__level_value"
 
 
 def sql_double(v) -> str:
@@ -74,12 +80,15 @@ class Recipe(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, df: DataFrame) -> DataFrame:
         out = df
         batch: dict[str, str] = {}
-        for name, expr in self.getSteps():
+        for name, expr, *levels in self.getSteps():
             # a step may read a column written by an earlier one: start a new projection then
-            if any(quote(prev) in expr for prev in batch):
+            if levels or any(quote(prev) in expr for prev in batch):
                 out = out.withColumns({k: F.expr(v) for k, v in batch.items()})
                 batch = {}
-            batch[name] = expr
+            if levels:
+                out = _with_level_value(out, *levels).withColumn(name, F.expr(expr)).drop(LEVEL_VALUE)
+            else:
+                batch[name] = expr
         if batch:
             out = out.withColumns({k: F.expr(v) for k, v in batch.items()})
         return out
@@ -121,10 +130,10 @@ def ratio_step(name: str, num: str, den: str) -> Step:
 def quantile_edges(df: DataFrame, col: str, q: int = 10) -> list[float]:
     """Exact quantiles at i/q, interpolated at position p·(n-1)."""
     probs = [i / q for i in range(q + 1)]
-    edges = df.agg(F.percentile(F.col(col), probs)).first()[0]
+    edges = column_quantiles(df, [col], probs).get(col)
     if edges is None:
         raise ValueError(f"{col} has no values to bin")
-    return [float(e) for e in edges]
+    return edges
 
 
 def fit_quantile_bins(df: DataFrame, col: str, q: int = 10, out: str | None = None) -> Step:
@@ -163,13 +172,33 @@ def _lookup(col: str, mapping: dict, default: str = "CAST(NULL AS DOUBLE)") -> s
     return f"coalesce(try_element_at(map({pairs}), {quote(col)}), {default})"
 
 
-def fit_target_encoding(df: DataFrame, col: str, target: str, stat: str = "mean", max_levels: int = 100_000) -> Step:
+def _with_level_value(df: DataFrame, col: str, path: str) -> DataFrame:
+    """Add the fitted value of each row's level from the table of levels at ``path``."""
+    levels = df.sparkSession.read.parquet(path).select(F.col("level").alias("__level"), F.col("value").alias(LEVEL_VALUE))
+    return df.join(levels, df[quote(col)] == F.col("__level"), "left").drop("__level")
+
+
+def _level_step(out: str, col: str, levels: DataFrame, template: str, default: str = "CAST(NULL AS DOUBLE)") -> Step:
+    """A step whose ``template`` holds, as ``{value}``, the value of the row's level or else ``default``.
+
+    ``levels`` is (level, value). Many levels stay in a table in the shared folder, which a saved recipe names.
+    """
+    few = levels.limit(INLINE_LEVELS + 1).collect()
+    if len(few) <= INLINE_LEVELS:
+        return out, template.format(value=_lookup(col, {r["level"]: r["value"] for r in few}, default))
+    path = output_dir(levels.sparkSession, "levels")
+    levels.write.parquet(path)
+    return out, template.format(value=f"coalesce({LEVEL_VALUE}, {default})"), col, path
+
+
+def fit_target_encoding(df: DataFrame, col: str, target: str, stat: str = "mean") -> Step:
     """``enc<col>`` = mean (or median) target of the training level; unseen or NULL give NULL."""
-    agg = F.avg(target) if stat == "mean" else F.median(target)
-    rows = df.where(F.col(col).isNotNull()).groupBy(col).agg(agg.alias("v")).limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has too many levels to encode inline")
-    return f"enc{col}", _lookup(col, {r[0]: r["v"] for r in rows})
+    seen = df.where(F.col(col).isNotNull())
+    if stat == "mean":
+        levels = seen.groupBy(col).agg(F.avg(target).alias("value"))
+    else:
+        levels = group_medians(seen, [col], target, "value")
+    return _level_step(f"enc{col}", col, levels.withColumnRenamed(col, "level"), "{value}")
 
 
 def fit_rare_collapse(df: DataFrame, col: str, n: int, other: str = "other") -> Step:
@@ -193,30 +222,26 @@ def most_frequent(df: DataFrame, col: str):
 def fit_simple_imputer(df: DataFrame, strategies: dict[str, str]) -> list[Step]:
     """Fill NULLs with the training mean, median or most frequent value of each column."""
     types = dict(df.dtypes)
-    aggs, steps = [], []
-    for c, how in strategies.items():
-        if how == "mean":
-            aggs.append(F.avg(c).alias(c))
-        elif how == "median":
-            aggs.append(F.median(c).alias(c))
-        elif how != "most_frequent":
-            raise ValueError(f"unknown imputation strategy {how!r}")
-    stats = df.agg(*aggs).first() if aggs else None
+    unknown = set(strategies.values()) - {"mean", "median", "most_frequent"}
+    if unknown:
+        raise ValueError(f"unknown imputation strategies {sorted(unknown)}")
+    means = [c for c, how in strategies.items() if how == "mean"]
+    medians = [c for c, how in strategies.items() if how == "median"]
+    stats = df.agg(*[F.avg(c).alias(c) for c in means]).first().asDict() if means else {}
+    if medians:
+        stats |= {c: q[0] for c, q in column_quantiles(df, medians, [0.5]).items()}
+    steps = []
     for c, how in strategies.items():
-        v = most_frequent(df, c) if how == "most_frequent" else stats[c]
+        v = most_frequent(df, c) if how == "most_frequent" else stats.get(c)
         steps.append((c, f"coalesce({quote(c)}, CAST({sql_literal(v)} AS {types[c]}))"))
     return steps
 
 
-def fit_group_median(df: DataFrame, col: str, by: str, max_levels: int = 100_000) -> Step:
+def fit_group_median(df: DataFrame, col: str, by: str) -> Step:
     """Fill NULLs with the training median of the row's level, else the overall median."""
-    overall = df.agg(F.median(col)).first()[0]
-    rows = (df.where(F.col(by).isNotNull()).groupBy(by).agg(F.median(col).alias("m"))
-            .where(F.col("m").isNotNull()).limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{by} has too many levels to impute inline")
-    fallback = _lookup(by, {r[0]: r["m"] for r in rows}, sql_double(overall))
-    return col, f"coalesce({quote(col)}, {fallback})"
+    overall = column_quantiles(df, [col], [0.5]).get(col, [None])[0]
+    levels = group_medians(df.where(F.col(by).isNotNull()), [by], col, "value").withColumnRenamed(by, "level")
+    return _level_step(col, by, levels, f"coalesce({quote(col)}, {{value}})", sql_double(overall))
 
 
 def fit_minmax(df: DataFrame, cols: Sequence[str]) -> list[Step]:
@@ -262,7 +287,7 @@ def fit_quantile_uniform(df: DataFrame, col: str, n_quantiles: int = 1000) -> St
     if m < 2:
         return col, f"CASE WHEN {quote(col)} IS NULL THEN CAST(NULL AS DOUBLE) ELSE 0.0D END"
     probs = [j / (m - 1) for j in range(m)]
-    q = [float(v) for v in df.agg(F.percentile(F.col(col), probs)).first()[0]]
+    q = column_quantiles(df, [col], probs)[col]
     arr = "array(" + ", ".join(sql_double(v) for v in q) + ")"
     x = f"CAST({quote(col)} AS DOUBLE)"
     d = f"{float(m - 1)!r}D"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import numeric_columns, pearson
 from featurelab.operators import profile
 from featurelab.operators.correlation import correlation_pairs, correlations_with
+from featurelab.operators.quantiles import exact_quantiles, group_medians
 from featurelab.plans.credit import top_by_abs_r
 from featurelab.session import output_dir
 from featurelab.sources.files import write_table
@@ -54,8 +55,8 @@ def stacked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median outstanding debt per credit type and status."""
     b = load_table(spark, data_dir, "bureau").dropna(subset=["credit_type", "amt_credit_sum_debt"])
-    return b.groupBy("credit_type", "credit_active").agg(
-        F.count("*").cast("bigint").alias("rows"), F.median("amt_credit_sum_debt").alias("median_debt"))
+    medians = exact_quantiles(b, ["credit_type", "credit_active"], ["amt_credit_sum_debt"], [0.5])
+    return medians.select("credit_type", "credit_active", F.col("n").alias("rows"), F.col("q")[0].alias("median_debt"))
 
 
 def letter_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +79,13 @@ CLASS_SUMMARY_COLUMNS = ("ext_source_1", "ext_source_2", "ext_source_3", "days_b
 
 
 def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation with default and per-outcome medians of key measures, from one aggregate."""
-    df = _train(spark, data_dir)
-    aggs = []
-    for i, c in enumerate(CLASS_SUMMARY_COLUMNS):
-        aggs += [pearson(c, "target").alias(f"r{i}"),
-                 F.median(F.when(F.col("target") == 0, F.col(c))).alias(f"m0_{i}"),
-                 F.median(F.when(F.col("target") == 1, F.col(c))).alias(f"m1_{i}")]
-    row = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"r{i}").alias("r"), F.col(f"m0_{i}").cast("double").alias("median_0"),
-                 F.col(f"m1_{i}").cast("double").alias("median_1"))
-        for i, c in enumerate(CLASS_SUMMARY_COLUMNS)]))
-    return row.select(stacked.alias("s")).select("s.*")
+    """Correlation with default and per-outcome medians of key measures."""
+    df = _train(spark, data_dir).select("target", *CLASS_SUMMARY_COLUMNS)
+    row = df.agg(*[pearson(c, "target").alias(c) for c in CLASS_SUMMARY_COLUMNS])
+    correlations = row.unpivot([], list(CLASS_SUMMARY_COLUMNS), "column", "r")
+    medians = (exact_quantiles(df, ["target"], CLASS_SUMMARY_COLUMNS, [0.5]).groupBy("column")
+               .agg(*[F.max(F.when(F.col("target") == k, F.col("q")[0])).alias(f"median_{k}") for k in (0, 1)]))
+    return correlations.join(F.broadcast(medians), "column", "left").select("column", "r", "median_0", "median_1")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +104,10 @@ def top_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def levels_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer organisation types ranked by the median income of their applicants."""
     df = _train(spark, data_dir)
-    med = df.groupBy("organization_type").agg(F.median("amt_income_total").alias("median_income"))
+    types = df.select(F.col("organization_type").alias("type")).distinct()
+    medians = group_medians(df, ["organization_type"], "amt_income_total", "median_income")
+    med = types.join(medians, F.col("type").eqNullSafe(F.col("organization_type")), "left").select(
+        F.col("type").alias("organization_type"), "median_income")
     order = [F.asc_nulls_last("median_income"), F.asc_nulls_last("organization_type")]
     return med.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "organization_type", "median_income")
