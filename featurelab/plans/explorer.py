@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import numeric_columns, pearson
@@ -10,7 +10,7 @@ from featurelab.operators import profile
 from featurelab.operators.correlation import correlation_pairs, correlations_with
 from featurelab.operators.quantiles import exact_quantiles, group_medians
 from featurelab.plans.credit import top_by_abs_r
-from featurelab.session import output_dir
+from featurelab.session import materialize, output_dir
 from featurelab.sources.files import write_table
 from featurelab.sources.tables import load_table
 
@@ -201,6 +201,60 @@ def explorer_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/catalog")
 
 
+def chart_data(df: DataFrame, catalog: DataFrame, target: str, bins: int = 10, ratio: float = 0.05) -> DataFrame:
+    """The numbers behind one chart for every feature, split by outcome.
+
+    A feature typed 'num' gets a histogram of equal ``bins`` between its extremes, empty bins included; any other
+    gets the count of each value, unless more than ``ratio`` of the rows are distinct values. All features are
+    counted in one pass over the table.
+    """
+    types = {r["name"]: r["feature_type"] for r in catalog.where("role = 'feature'").collect()}
+    numbers = set(numeric_columns(df.schema))
+    counted = [c for c, kind in types.items() if kind != "num"]
+    measured = [c for c, kind in types.items() if kind == "num"]
+    distinct, rows = profile.distinct_counts(df, counted), df.count()
+    ends = df.agg(F.count(F.lit(1)), *[f(F.col(c).cast("double")) for c in measured for f in (F.min, F.max)]).first()[1:]
+    edges = {c: [lo + b * (hi - lo) / bins for b in range(bins)] + [hi]
+             for c, lo, hi in zip(measured, ends[::2], ends[1::2], strict=True) if lo is not None}
+
+    def cell(feature, level=None, number=None, at=None, shown=True) -> Column:
+        return F.struct(F.lit(feature).alias("feature"), F.lit(level).cast("string").alias("level"),
+                        F.lit(number).cast("double").alias("number"), F.lit(at).cast("int").alias("bin"), F.lit(shown).alias("shown"))
+
+    texts = fill_categorical_nulls(df)
+    cells = [cell(c, number=F.col(c)) if c in numbers else cell(c, level=F.coalesce(F.col(c).cast("string"), F.lit("Null")))
+             for c in counted if distinct[c] <= ratio * rows]
+    for c, cuts in edges.items():
+        above = sum((F.col(c).cast("double") >= cut).cast("int") for cut in cuts[1:-1])
+        cells.append(cell(c, at=above, shown=F.col(c).isNotNull()))
+    counts = (texts.select(target, F.explode(F.array(*cells)).alias("cell")).select(target, "cell.*").where("shown")
+              .groupBy("feature", "level", "number", "bin", target).count()) if cells else None
+    schema = f"feature string, bin int, lo double, hi double, {target} {dict(df.dtypes)[target]}"
+    outcomes = [r[0] for r in df.select(target).distinct().collect()] if edges else []
+    grid = df.sparkSession.createDataFrame(
+        [(c, b, cuts[b], cuts[b + 1], k) for c, cuts in edges.items() for b in range(bins) for k in outcomes], schema)
+    if counts is None:
+        return grid.select("feature", F.lit("histogram").alias("chart"), F.lit(None).cast("string").alias("level"), "lo", "hi",
+                           target, F.lit(0).cast("bigint").alias("count"))
+    counts = materialize(counts, "chart_counts")
+    in_bin = counts.where("bin IS NOT NULL").select(
+        F.col("feature").alias("__feature"), F.col("bin").alias("__bin"), F.col(target).alias("__target"), "count")
+    same = ((F.col("feature") == F.col("__feature")) & (F.col("bin") == F.col("__bin")) & F.col(target).eqNullSafe(F.col("__target")))
+    histograms = grid.join(in_bin, same, "left").select(
+        "feature", F.lit("histogram").alias("chart"), F.lit(None).cast("string").alias("level"), "lo", "hi", target,
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    values = counts.where("bin IS NULL").select(
+        "feature", F.lit("counts").alias("chart"), "level", F.col("number").alias("lo"), F.col("number").alias("hi"), target, "count")
+    return histograms.unionByName(values)
+
+
+def explorer_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart numbers of every applicant feature, split by default."""
+    train, test = _train(spark, data_dir), load_table(spark, data_dir, "application_test")
+    ds = load_dataset(train, test)
+    return chart_data(train, feature_catalog(train, ds["id"], ds["target"], ds["task"]), ds["target"])
+
+
 EXEMPLAR_COLUMNS = ("ext_source_2", "ext_source_3", "days_birth", "amt_credit")
 
 
