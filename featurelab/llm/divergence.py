@@ -31,6 +31,7 @@ TOP_TERMS = 200
 # distinct terms than this get several vectorizers, each for a slice of the terms.
 TERMS_AT_ONCE = 5_000_000
 CELLS_AT_ONCE = 1 << 21
+LANGUAGE_FOLDERS = 64
 
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _NO_LETTERS = "".join(chr(k) for k in (*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)))
@@ -111,6 +112,21 @@ def _in_slice(k: int, slices: int) -> Column:
     return F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(slices)) == k)
 
 
+def _written_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """The terms of all texts as a table in which a reader of one language, or of its layers, finds them apart.
+
+    Languages share ``LANGUAGE_FOLDERS`` folders, so that any name and any number of them will do.
+    """
+    terms = with_terms(docs, min_docs).withColumn("folder", _folder(F.col("lang")))
+    path = output_dir(docs.sparkSession, "terms")
+    terms.write.partitionBy("layer", "folder").parquet(path)
+    return docs.sparkSession.read.schema(terms.schema).parquet(path)
+
+
+def _folder(lang: Column) -> Column:
+    return F.pmod(F.xxhash64(lang), F.lit(LANGUAGE_FOLDERS)).cast("int")
+
+
 def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS,
                        terms_at_once: int = TERMS_AT_ONCE) -> tuple[DataFrame, DataFrame]:
     """The kept terms of each language, and how often each of its sources has them.
@@ -120,17 +136,18 @@ def source_term_counts(docs: DataFrame, min_docs: int = MIN_DOCS,
     its language, and a list of (source, n) for the sources that have it.
     """
     spark = docs.sparkSession
-    terms = materialize(with_terms(docs, min_docs), "terms")
+    terms = _written_terms(docs, min_docs)
     # The first layers hold every term, so these sizes never cut too few slices. They only decide how many
     # vectorizers share the work; all documents go into each of them.
     sizes = (terms.where("layer").select("lang", F.explode("terms").alias("term"))
-             .groupBy("lang").agg(F.approx_count_distinct("term").alias("n")))
+             .groupBy("lang").agg(F.approx_count_distinct("term").alias("n"))
+             .select("lang", _folder(F.col("lang")).alias("folder"), "n"))
     vocabulary = spark.createDataFrame([], "lang string, part int, place int, term string")
     counts = spark.createDataFrame([], "lang string, part int, place int, lang_n long, cells array<struct<source: string, n: long>>")
-    for lang, n in sorted(sizes.collect()):
+    for lang, folder, n in sorted(sizes.collect()):
         slices = n // terms_at_once + 1
         for k in range(slices):
-            some = terms.where(F.col("lang") == lang)
+            some = terms.where((F.col("folder") == folder) & (F.col("lang") == lang))
             if slices > 1:
                 some = some.withColumn("terms", _in_slice(k, slices))
             found = _slice_counts(some, min_docs)
