@@ -68,6 +68,13 @@ def test_neighbours_equal_brute_force(spark):
     assert got == want
 
 
+def test_neighbours_are_found_without_sending_a_whole_table_to_every_machine(spark):
+    points = spark.createDataFrame([(i, i % 7 / 7, i % 11 / 11) for i in range(60)], "r long, x double, y double")
+    found = knn_join(points.withColumnRenamed("r", "q"), points, "q", "r", "x", "y", 3)
+    assert found.count() == 180
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_the_common_levels_of_a_wide_column_are_kept(spark):
     rows = spark.range(3000).select((F.col("id") % 10).alias("parent"), F.when(F.col("id") < 1001, F.concat(F.lit("k"), "id"))
                                     .when(F.col("id") < 2000, "x").when(F.col("id") < 2900, "y").alias("kind"))
