@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from featurelab.operators import shapes as S
+from featurelab.operators.pixels import connected_components
 from featurelab.plans import shapes as jobs
 
 PIXEL = "image_id long, y int, x int"
@@ -125,3 +127,23 @@ def test_classifiers_reach_the_majority_share(spark, mid_dir):
         for r in rows:
             by_label[r.actual] = by_label.get(r.actual, 0) + r["count"]
         assert sum(r["count"] for r in rows if r.actual == r.predicted) >= max(by_label.values())
+
+
+def test_labelling_a_long_spiral_takes_one_pass_over_the_ink(spark, monkeypatch):
+    page = np.zeros((41, 41), bool)
+    y, x, dy, dx = 0, -1, 0, 1
+    for steps in [41, *[n for k in range(40, 0, -2) for n in (k, k)]]:
+        for _ in range(steps):
+            y, x = y + dy, x + dx
+            page[y, x] = True
+        dy, dx = dx, -dy
+    ink = spark.createDataFrame([(1, int(a), int(b)) for a, b in np.argwhere(page)] + [(2, 5, 7)], "image_id long, y int, x int")
+    pages = spark.createDataFrame([(1, 41, 41), (2, 41, 41)], "image_id long, height int, width int")
+
+    def written(*_):
+        raise AssertionError("labelling wrote a table")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    found = connected_components(ink, pages).collect()
+    assert len(found) == page.sum() + 1
+    assert {(r["image_id"], r["component_id"]) for r in found} == {(1, 0), (2, 5 * 41 + 7)}
