@@ -1,17 +1,17 @@
 """How far the sources of a language differ in the words they use.
 
 Every language gets a vocabulary of its own: the terms that stand in at least ``min_docs`` of its
-documents. A count vectorizer turns documents into sparse vectors over it, and sums of those vectors
-describe the sources. The smoothed shares of a term in two sources, p and q, differ by (p - q)**2 / q;
-the sum over all terms compares two sources, and the largest differences between a source and its whole
-language name the terms that set it apart.
+documents. A count vectorizer turns the terms of its texts, gathered by source, into sparse vectors over
+it, and sums of those vectors describe the sources. The smoothed shares of a term in two sources, p and
+q, differ by (p - q)**2 / q; the sum over all terms compares two sources, and the largest differences
+between a source and its whole language name the terms that set it apart.
 
 Shares are integers (parts of a thousand million), so results are exact and equal on every run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.session import materialize, output_dir
+from featurelab.llm import textbytes
+from featurelab.session import materialize, output_dir, shuffle_files_freed
 
 PARTS = 1_000_000_000
 FITS_LONG = 9_000_000_000  # times PARTS
@@ -31,62 +32,131 @@ TOP_TERMS = 200
 # distinct terms than this get several vectorizers, each for a slice of the terms.
 TERMS_AT_ONCE = 5_000_000
 CELLS_AT_ONCE = 1 << 21
+TEXT_AT_ONCE = 1 << 22  # bytes of text that a task splits at a time
+COUNTS_AT_ONCE = 1_000_000  # counts of terms that a task keeps before it writes them
 LANGUAGE_FOLDERS = 64
 
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _NO_LETTERS = "".join(chr(k) for k in (*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)))
-_TERMS = "lang string, source string, terms array<string>, layer boolean"
+_TERMS = "lang string, source string, terms array<string>, times long, layer boolean"
 
 
-def _layers(terms: pa.ListArray, lang: str, min_docs: int) -> Iterator[list[pa.Array]]:
-    """Rows that stand for all these documents where only document frequencies up to ``min_docs`` matter.
-
-    A term of n documents is in the first n rows, and in no more than ``min_docs``.
-    """
+def _term_counts(docs: pa.RecordBatch) -> pa.Table:
+    """How often each source has a term (``n``), and in how many of its texts (``docs``)."""
+    text = pc.ascii_trim(pc.ascii_lower(docs.column(2)), characters=_NO_LETTERS)
+    filled = pc.not_equal(text, "")
+    terms = pc.split_pattern_regex(text.filter(filled), pattern=_BETWEEN_TERMS)
     coded = terms.flatten().dictionary_encode()
-    doc = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
-    distinct = np.unique(doc * len(coded.dictionary) + coded.indices.to_numpy())
-    frequency = np.bincount(distinct % max(1, len(coded.dictionary)), minlength=len(coded.dictionary))
-    for k in range(1, min(min_docs, int(frequency.max(initial=0))) + 1):
-        layer = coded.dictionary.take(pa.array(np.flatnonzero(frequency >= k)))
-        yield [pa.array([lang], pa.string()), pa.nulls(1, pa.string()),
-               pa.ListArray.from_arrays(pa.array([0, len(layer)], pa.int32()), layer), pa.array([True])]
+    langs, sources = (docs.column(k).filter(filled).dictionary_encode() for k in range(2))
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    size = max(1, len(coded.dictionary))
+    in_text = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy())) * size + coded.indices.to_numpy()
+    in_text, n = np.unique(in_text, return_counts=True)
+    cell = group[in_text // size] * size + in_text % size
+    order = np.argsort(cell)
+    cells, first, texts = np.unique(cell[order], return_index=True, return_counts=True)
+    group, n = cells // size, np.add.reduceat(n[order], first) if len(first) else n
+    return pa.table({
+        "lang": langs.dictionary.take(pa.array(group // max(1, len(sources.dictionary)))),
+        "source": sources.dictionary.take(pa.array(group % max(1, len(sources.dictionary)))),
+        "term": coded.dictionary.take(pa.array(cells % size)), "n": n.astype(np.int64), "docs": texts.astype(np.int64)})
+
+
+def _added_up(counts: list[pa.Table], keys: list[str]) -> pa.Table:
+    sums = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return sums.select([*keys, "n_sum", "docs_sum"]).rename_columns([*keys, "n", "docs"])
+
+
+def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Add counts up, in as few tables as memory allows."""
+    waiting, size = [], 0
+    for table in tables:
+        waiting.append(table)
+        size += len(table)
+        if size > COUNTS_AT_ONCE:
+            waiting = [_added_up(waiting, ["lang", "source", "term"])]
+            size = len(waiting[0])
+            if 2 * size > COUNTS_AT_ONCE:
+                yield waiting[0]
+                waiting, size = [], 0
+    if size:
+        yield _added_up(waiting, ["lang", "source", "term"])
+
+
+def _dealt(counts: pa.Table, blocks: int) -> pa.RecordBatch:
+    """The counts by block, each term with all its sources in one block."""
+    _, _, data, offsets = next(textbytes.slices(counts["term"].combine_chunks().cast(pa.binary()), 1 << 31))
+    block = (textbytes.Rolling(data).ranges(offsets[:-1], offsets[1:]) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    filled, first = np.unique(block[order], return_index=True)
+    counts, packed = counts.take(pa.array(order)).combine_chunks(), []
+    for start, end in zip(first, [*first[1:], len(order)], strict=True):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, counts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(counts.slice(start, end - start))
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(filled), pa.array(packed, pa.binary())], ["block", "counts"])
+
+
+def _as_documents(counts: pa.Table, keys: list[str], rows: list[np.ndarray]) -> tuple[list[pa.Array], np.ndarray, pa.Array]:
+    """For each value of ``keys`` and each k, a list of the terms at the places ``rows[k]``: keys, k and lists."""
+    group = np.zeros(len(counts), np.int64)
+    names = []
+    for key in keys:
+        coded = counts[key].combine_chunks().dictionary_encode()
+        names.append(coded.dictionary)
+        group = group * len(coded.dictionary) + coded.indices.to_numpy()
+    at = np.concatenate(rows)
+    row = group[at] * len(rows) + np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    order = np.argsort(row, kind="stable")
+    row, first = np.unique(row[order], return_index=True)
+    terms = counts["term"].combine_chunks().take(pa.array(at[order]))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), terms)
+    group, columns = row // len(rows), []
+    for name in reversed(names):
+        columns.insert(0, name.take(pa.array(group % len(name))))
+        group //= len(name)
+    return columns, row % len(rows), lists
+
+
+def _written(counts: pa.Table, min_docs: int) -> Iterator[pa.RecordBatch]:
+    names = ["lang", "source", "terms", "times", "layer"]
+    n = counts["n"].to_numpy()
+    bits = [np.flatnonzero(n >> k & 1) for k in range(int(n.max()).bit_length())]
+    (langs, sources), bit, terms = _as_documents(counts, ["lang", "source"], bits)
+    yield pa.RecordBatch.from_arrays([langs, sources, terms, pa.array(1 << bit), pa.array(np.zeros(len(bit), bool))], names)
+
+    whole = _added_up([counts], ["lang", "term"])
+    docs = whole["docs"].to_numpy()
+    layers = [np.flatnonzero(docs >= k) for k in range(1, min(min_docs, int(docs.max())) + 1)]
+    (langs,), layer, terms = _as_documents(whole, ["lang"], layers)
+    yield pa.RecordBatch.from_arrays([langs, pa.nulls(len(layer), pa.string()), terms, pa.array(np.ones(len(layer), np.int64)),
+                                      pa.array(np.ones(len(layer), bool))], names)
 
 
 def with_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """The terms of each text: runs of ASCII letters and of all characters beyond ASCII, A to Z in lower case.
+    """The terms of all texts: runs of ASCII letters and of all characters beyond ASCII, A to Z in lower case.
 
-    Texts without terms are left out. Rows marked ``layer`` are no documents: a vectorizer that is fitted on
-    them finds the terms of at least ``min_docs`` documents, as it would in the many more rows of the documents.
+    A few rows stand for the many texts of a source, as only sums over them matter. Each lists different terms and
+    counts ``times``, a power of two, so that a term of 5 occurrences is in the rows for 4 and for 1. Rows marked
+    ``layer`` do the same for document frequencies: a term of n documents is in the first n of them, and in no
+    more than ``min_docs``, so a vectorizer that is fitted on them finds the terms of at least ``min_docs`` documents.
     """
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pc.ascii_trim(pc.ascii_lower(batch.column(2)), characters=_NO_LETTERS)
-            filled = pc.not_equal(text, "")
-            langs, sources = batch.column(0).filter(filled), batch.column(1).filter(filled)
-            terms = pc.split_pattern_regex(text.filter(filled), pattern=_BETWEEN_TERMS)
-            rows = [[langs, sources, terms, pa.array(np.zeros(len(terms), bool))]]
-            for lang in langs.unique().to_pylist():
-                rows += _layers(terms.filter(pc.equal(langs, lang)), lang, min_docs)
-            for row in rows:
-                yield pa.RecordBatch.from_arrays(row, ["lang", "source", "terms", "layer"])
-
-    return docs.select("lang", "source", "text").mapInArrow(split, _TERMS)
-
-
-def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of the sparse vectors of each source, one row for each place that is not zero."""
-    for batch in batches:
-        source = batch.column(0).dictionary_encode()
-        places, counts = batch.column(1).flatten().to_numpy().astype(np.int64), batch.column(2).flatten().to_numpy()
-        holder = np.repeat(source.indices.to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
-        cell = holder.astype(np.int64) << 32 | places
-        order = np.argsort(cell)
-        cells, first = np.unique(cell[order], return_index=True)
-        sums = np.add.reduceat(counts[order], first) if len(first) else counts
-        yield pa.RecordBatch.from_arrays([
-            source.dictionary.take(pa.array(cells >> 32)), pa.array((cells & 0xFFFFFFFF).astype(np.int32)),
-            pa.array(sums.astype(np.int64))], ["source", "place", "n"])
+        some = (_term_counts(batch.slice(first, end - first)) for batch in batches
+                for first, end, *_ in textbytes.slices(batch.column(2).cast(pa.binary()), TEXT_AT_ONCE))
+        for counts in _gathered(some):
+            yield _dealt(counts, blocks)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = (pa.ipc.open_stream(packed.as_buffer()).read_all() for batch in batches for packed in batch.column(1))
+        for counts in _gathered(some):
+            yield from _written(counts, min_docs)
+
+    dealt = docs.select("lang", "source", "text").mapInArrow(split, "block int, counts binary")
+    return dealt.repartition(blocks, "block").mapInArrow(add, _TERMS)
 
 
 def _slice_counts(terms: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame] | None:
@@ -101,10 +171,10 @@ def _slice_counts(terms: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame
     path = output_dir(terms.sparkSession, "vocabulary")
     model.save(path)
     vocabulary = terms.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "term"))
-    vector = F.unwrap_udt("vector")
-    sums = (model.transform(terms.where("NOT layer")).select("source", vector["indices"].alias("places"), vector["values"].alias("counts"))
-            .mapInArrow(_sum_vectors, "source string, place int, n long")
-            .groupBy("source", "place").agg(F.sum("n").alias("n")))
+    # The terms of a row differ, so each place that a vector fills counts as often as the row.
+    sums = (model.transform(terms.where("NOT layer"))
+            .select("source", "times", F.explode(F.unwrap_udt("vector")["indices"]).alias("place"))
+            .groupBy("source", "place").agg(F.sum("times").alias("n")))
     return vocabulary, sums
 
 
@@ -119,7 +189,8 @@ def _written_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """
     terms = with_terms(docs, min_docs).withColumn("folder", _folder(F.col("lang")))
     path = output_dir(docs.sparkSession, "terms")
-    terms.write.partitionBy("layer", "folder").parquet(path)
+    with shuffle_files_freed(docs.sparkSession):
+        terms.write.partitionBy("layer", "folder").parquet(path)
     return docs.sparkSession.read.schema(terms.schema).parquet(path)
 
 

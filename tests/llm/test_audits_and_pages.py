@@ -69,6 +69,18 @@ def test_divergence_without_terms_or_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_terms_of_many_texts_are_gathered_by_source(spark):
+    rows = [(k, "one two two " + "three " * (k % 2), "en", "ab"[k % 2], 1) for k in range(200)]
+    found = divergence.with_terms(spark.createDataFrame(rows, COLUMNS).coalesce(1)).collect()
+    counts = Counter()
+    for r in found:
+        if not r["layer"]:
+            counts.update({(r["source"], t): r["times"] for t in r["terms"]})
+    assert counts == {("a", "one"): 100, ("a", "two"): 200, ("b", "one"): 100, ("b", "two"): 200, ("b", "three"): 100}
+    assert Counter(t for r in found if r["layer"] for t in r["terms"]) == {"one": 3, "two": 3, "three": 3}
+    assert sum(len(r["terms"]) for r in found) < 30
+
+
 def test_layout_puts_half_height_subtrees_together():
     places = manifest.layout(3)  # a tree of height 3: the upper half has height 1, four subtrees of height 1 follow
     assert places[3] == [0] and places[2] == [1, 2]
