@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from featurelab.plans import explorer, music, shapes
+from featurelab.session import materialize
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    def kept():
+        folder = Path(os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+        return {f.name for f in folder.glob("**/blockmgr-*/*/shuffle_*")}
+
+    before = kept()
+    table = materialize(spark.range(10_000).repartition(5, "id"), "numbers")
+    until = time.time() + 20
+    while kept() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not kept() - before and table.count() == 10_000
 
 
 def test_chart_numbers_equal_a_plain_count(spark):
