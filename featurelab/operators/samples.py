@@ -13,33 +13,44 @@ ANGLES = (-15.0, -7.5, 0.0, 7.5, 15.0)
 SHIFTS = (-1, 0, 1)
 
 
+def _overlap(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """How much of each cell from 0 to ``size`` lies between start and end, a row for each pair."""
+    cells = np.arange(size)
+    return np.maximum(np.minimum(end[:, None], cells + 1) - np.maximum(start[:, None], cells), 0.0)
+
+
 def crop_and_resize(pixels: DataFrame, keys: Sequence[str], size: int = 16) -> DataFrame:
     """One ``size`` by ``size`` image for each shape: ``keys`` and ``cells``, row by row, from 0 to 1.
 
-    ``pixels`` has the distinct pixels of each shape. The square around the middle of its box reaches half of the
-    longer side plus one each way. A pixel adds to each cell it covers the share of the cell that it covers, so
-    the ink of an image is that of the shape times the square of the scale.
+    ``pixels`` has the distinct pixels of each shape (``y``, ``x``), or its runs (``y``, ``x0``, ``x1``, exclusive).
+    The square around the middle of its box reaches half of the longer side plus one each way. A pixel adds to each
+    cell it covers the share of the cell that it covers, so the ink of an image is that of the shape times the square
+    of the scale.
     """
-    boxes = pixels.groupBy(*keys).agg(F.min("x").alias("x0"), F.min("y").alias("y0"),
-                                      (F.max("x") - F.min("x") + 1).alias("w"), (F.max("y") - F.min("y") + 1).alias("h"))
-    half = F.expr("greatest(w, h) div 2 + 1")
-    squares = boxes.select(*keys, (F.expr("x0 + w div 2") - half).alias("left"), (F.expr("y0 + h div 2") - half).alias("top"),
-                           (F.lit(float(size)) / (2 * half)).alias("scale"))
-    placed = pixels.join(squares, list(keys))
-
-    def covered(at: str, start: str, name: str) -> DataFrame:
-        first, last = (F.col(at) - F.col(start)) * F.col("scale"), (F.col(at) - F.col(start) + 1) * F.col("scale")
-        cells = F.sequence(F.greatest(F.floor(first), F.lit(0)), F.least(F.ceil(last) - 1, F.lit(size - 1)))
-        return F.transform(cells, lambda c: F.struct(
-            c.alias(name), F.greatest(F.least(last, c + 1) - F.greatest(first, c), F.lit(0.0)).alias(f"part_{name}")))
-
-    parts = (placed.select(*keys, covered("x", "left", "column").alias("across"), covered("y", "top", "row").alias("down"))
-             .select(*keys, "down", F.inline("across")).select(*keys, "column", "part_column", F.inline("down")))
-    cells = parts.groupBy(*keys, (F.col("row") * size + F.col("column")).alias("cell")).agg(
-        F.least(F.sum(F.col("part_column") * F.col("part_row")), F.lit(1.0)).alias("value"))
-    image = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("cell", "value"))).alias("filled"))
-    return image.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), lambda c: F.coalesce(
-        F.try_element_at("filled", c.cast("long")), F.lit(0.0))).alias("cells"))
+    ends = ("x0", "x1") if "x0" in pixels.columns else ("x", F.col("x") + 1)
+    run = F.struct(*[F.col(c).cast("int").alias(n) if isinstance(c, str) else c.cast("int").alias(n)
+                     for c, n in zip(("y", *ends), ("y", "x0", "x1"), strict=True)])
+    shapes = pixels.groupBy(*keys).agg(F.collect_list(run).alias("runs"))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            images = np.zeros((batch.num_rows, size, size))
+            offsets = batch.column(0).offsets.to_numpy()
+            offsets, runs = offsets - offsets[0], batch.column(0).flatten()
+            y, x0, x1 = (runs.field(k).to_numpy() for k in range(3))
+            for k, (a, b) in enumerate(zip(offsets, offsets[1:], strict=False)):
+                top, left = y[a:b].min(), x0[a:b].min()
+                high, wide = y[a:b].max() + 1 - top, x1[a:b].max() - left
+                half = max(high, wide) // 2 + 1
+                top, left, scale = top + high // 2 - half, left + wide // 2 - half, size / (2 * half)
+                down = _overlap((y[a:b] - top) * scale, (y[a:b] + 1 - top) * scale, size)
+                images[k] = down.T @ _overlap((x0[a:b] - left) * scale, (x1[a:b] - left) * scale, size)
+            cells = pa.array(np.minimum(images, 1.0).ravel())
+            at = pa.array(np.arange(0, len(cells) + 1, size * size, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.ListArray.from_arrays(at, cells)], [*keys, "cells"])
+
+    kinds = dict(pixels.dtypes)
+    return shapes.select("runs", *keys).mapInArrow(draw, ", ".join([*[f"`{k}` {kinds[k]}" for k in keys], "cells array<double>"]))
 
 
 def turned(size: int, angle: float, shift: int) -> np.ndarray:
