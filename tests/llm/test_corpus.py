@@ -87,6 +87,17 @@ def test_texts_that_share_only_a_passage_keep_all_bytes(spark):
     assert {(bytes(r["kept"]), r["n_removed"]) for r in left} == {(text, 0) for text in pair}
 
 
+def test_a_text_with_repeats_in_many_blocks_is_one_row(spark):
+    text = _invented(60, 3_000)
+    docs = spark.createDataFrame([(k, text.encode()) for k in range(-2, 3)], "key long, text binary").repartition(5)
+    found = repeats._blocks(repeats._cover_entries(docs, 32), 32, 3).collect()
+    assert sorted(r["key"] for r in found) == [-2, -1, 0, 1, 2]
+    places = [sorted(p >> 2 for p in r["places"]) for r in found]
+    size = len(text.encode())
+    expected = [p for p in range(size - repeats.SHORT + 1) if p % repeats.PERIOD in repeats.COVER]
+    assert all(p == expected for p in places)
+
+
 def test_difference_cover_has_every_distance():
     cover, period = repeats.COVER, repeats.PERIOD
     assert sorted((a - b) % period for a in cover for b in cover if a != b) == list(range(1, period))
